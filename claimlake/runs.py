@@ -366,3 +366,67 @@ def cross_batch_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_claim_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Context(spark, data_dir)
     return history.late_claim_restatements(c.silver.claims, c.d.manifests)
+
+
+# Stage jobs: each call runs in a fresh folder under the lake root ----------
+
+def _stage_context(spark: SparkSession, data_dir: str, name: str):
+    from claimlake.session import new_run_root
+    return Context(spark, data_dir), new_run_root(spark, name)
+
+
+def land_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimlake.plans import stages
+    c, root = _stage_context(spark, data_dir, "land")
+    return stages.land_raw(spark, c.d, root, c.now).report
+
+
+def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bronze_audit(spark, data_dir).drop("lineage_policy")
+
+
+def bronze_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimlake.plans import stages
+    c, root = _stage_context(spark, data_dir, "bronze")
+    stages.land_raw(spark, c.d, root, c.now)
+    return stages.to_bronze(spark, root, c.now).report
+
+
+def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimlake.plans import stages
+    c, root = _stage_context(spark, data_dir, "gold")
+    stages.run_batches(spark, c.d, root, c.now, c.as_of)
+    audit = stages.lake.read_audit(spark, root, "gold")
+    return audit.select("batch_id", "input_silver_claim_rows", "monthly_kpi_rows", "provider_kpi_rows",
+                        "diagnosis_kpi_rows", "patient_kpi_rows", "total_paid_amount", "high_cost_patient_threshold")
+
+
+def run_batches_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimlake.plans import stages
+    c, root = _stage_context(spark, data_dir, "e2e")
+    return stages.run_batches(spark, c.d, root, c.now, c.as_of)
+
+
+def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A run stopped after Bronze, then resumed: per batch, where it stopped and ended."""
+    from claimlake.plans import stages
+    c, root = _stage_context(spark, data_dir, "resume")
+    first = stages.run_batches(spark, c.d, root, c.now, c.as_of, stop_after="bronze")
+    stopped = {r.batch_id: r.completed_stage for r in first.collect()}
+    final = stages.run_batches(spark, c.d, root, c.now, c.as_of)
+    rows = spark.createDataFrame(list(stopped.items()), "batch_id string, stopped_at string")
+    return final.join(rows, "batch_id", "left")
+
+
+def export_gold_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimlake.plans import stages
+    c, root = _stage_context(spark, data_dir, "export")
+    stages.run_batches(spark, c.d, root, c.now, c.as_of)
+    return stages.export_gold_csv(spark, root, f"{root}/exports", c.now)
+
+
+def publish_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimlake.plans import stages
+    c, root = _stage_context(spark, data_dir, "catalog")
+    stages.run_batches(spark, c.d, root, c.now, c.as_of)
+    return stages.publish_catalog(spark, root, "claims_lake", c.now)

@@ -38,6 +38,13 @@ def with_file_order(df: DataFrame) -> DataFrame:
     )
 
 
+def ensure_file_order(df: DataFrame) -> DataFrame:
+    """Keep order columns a layer already stored, else take them from the scan."""
+    if all(c in df.columns for c in ORDER_COLS):
+        return df
+    return with_file_order(df)
+
+
 def read_claims(spark: SparkSession, path: str) -> DataFrame:
     """Scan delivered claims with their file order columns."""
     df = spark.read.parquet(path)
