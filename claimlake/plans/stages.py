@@ -57,8 +57,11 @@ def _batch_ids(df: DataFrame) -> list[str]:
     return sorted(r.batch_id for r in df.select("batch_id").distinct().collect())
 
 
-def _pending(spark: SparkSession, df: DataFrame, root: str, stage: str, refuse: bool) -> tuple[DataFrame, list[str], list[str]]:
+def _pending(spark: SparkSession, df: DataFrame, root: str, stage: str, refuse: bool,
+             only: list[str] | None = None) -> tuple[DataFrame, list[str], list[str]]:
     finished = lake.finished_batches(spark, root, stage)
+    if only is not None:
+        df = df.where(F.col("batch_id").isin(list(only)))
     requested = _batch_ids(df)
     if refuse:
         lake.refuse_finished(requested, finished, stage)
@@ -119,7 +122,7 @@ def profile_raw(spark: SparkSession, root: str, now: dt.datetime, run_id: str |
 
 
 def to_bronze(spark: SparkSession, root: str, now: dt.datetime, run_id: str | None = None,
-              refuse: bool = False) -> StageResult:
+              refuse: bool = False, only: list[str] | None = None) -> StageResult:
     """Copy Raw batches to Bronze with lineage columns and audit the counts.
 
     Inputs are checked before anything is written, so a failed run can be
@@ -130,7 +133,7 @@ def to_bronze(spark: SparkSession, root: str, now: dt.datetime, run_id: str | No
     missing = [t for t, df in raw.items() if df is None]
     if missing:
         raise FileNotFoundError(f"Raw tables missing: {missing}")
-    claims, todo, skipped = _pending(spark, raw["claims"], root, "bronze", refuse)
+    claims, todo, skipped = _pending(spark, raw["claims"], root, "bronze", refuse, only)
     res = StageResult("bronze", run_id, done=todo, skipped=skipped)
     if not todo:
         return res
@@ -173,19 +176,21 @@ def staging_path(root: str, name: str, run_id: str) -> str:
 
 
 def to_silver(spark: SparkSession, root: str, now: dt.datetime, run_id: str | None = None,
-              refuse: bool = False) -> StageResult:
+              refuse: bool = False, only: list[str] | None = None,
+              dimensions: tuple[DataFrame, DataFrame] | None = None) -> StageResult:
     """Clean each pending Bronze claims batch into Silver.
 
     A batch whose unquarantined claims refer to an unknown patient or
     provider publishes nothing (its audit records the abort).  References
-    are checked against every delivered patient and provider.
+    are checked against every delivered patient and provider: the Bronze
+    dimension tables, or ``dimensions`` (patients, providers) when given.
     """
     run_id = run_id or new_run_id(now)
     bronze_claims = _bronze(spark, root, "claims")
     if bronze_claims is None:
         raise FileNotFoundError("Bronze claims missing")
-    patients, providers = _bronze(spark, root, "patients"), _bronze(spark, root, "providers")
-    claims, todo, skipped = _pending(spark, ensure_file_order(bronze_claims), root, "silver", refuse)
+    patients, providers = dimensions or (_bronze(spark, root, "patients"), _bronze(spark, root, "providers"))
+    claims, todo, skipped = _pending(spark, ensure_file_order(bronze_claims), root, "silver", refuse, only)
     res = StageResult("silver", run_id, done=[], skipped=skipped)
     if not todo:
         return res

@@ -430,3 +430,44 @@ def publish_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     c, root = _stage_context(spark, data_dir, "catalog")
     stages.run_batches(spark, c.d, root, c.now, c.as_of)
     return stages.publish_catalog(spark, root, "claims_lake", c.now)
+
+
+# Streaming -----------------------------------------------------------------
+
+def _land_one_by_one(spark, c: Context, root: str, batches: list[str]) -> None:
+    from claimlake.plans import stages
+    from claimlake.sources.tables import Delivery
+    for b in batches:
+        one = Delivery(*(df.where(F.col("batch_id") == b) for df in (c.d.claims, c.d.patients, c.d.providers)),
+                       manifests=c.d.manifests.where(F.col("batch_id") == b))
+        stages.land_raw(spark, one, root, c.now)
+
+
+def _stream_through(spark, data_dir: str, name: str, monthly: bool) -> tuple[Context, str]:
+    """Land the batches one at a time in landing order; after each landing
+    the streams start from their checkpoints, process what arrived and stop,
+    so every batch crosses a stop and restart."""
+    from claimlake.streaming import jobs
+    c, root = _stage_context(spark, data_dir, name)
+    batches = sorted(r.batch_id for r in c.d.claims.select("batch_id").distinct().collect())
+    ck_silver, ck_month = f"{root}/_streams/silver", f"{root}/_streams/monthly"
+    for b in batches:
+        _land_one_by_one(spark, c, root, [b])
+        jobs.start_silver_stream(spark, root, ck_silver, c.now, c.d.patients, c.d.providers).awaitTermination()
+        if monthly:
+            jobs.start_monthly_stream(spark, root, ck_month).awaitTermination()
+    return c, root
+
+
+def streaming_claims_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimlake.plans import stages
+    _, root = _stream_through(spark, data_dir, "stream-silver", monthly=False)
+    return stages.silver_claims(spark, root).select(
+        "batch_id", "claim_id", "patient_id", "provider_id", "claim_type", "service_date", "diagnosis_code",
+        "paid_amount", "length_of_stay_days")
+
+
+def streaming_monthly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    from claimlake.streaming import jobs
+    _, root = _stream_through(spark, data_dir, "stream-monthly", monthly=True)
+    return jobs.monthly_totals(spark, root)
