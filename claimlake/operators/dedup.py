@@ -19,7 +19,13 @@ _RN = "_first_rank"
 
 
 def keep_first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*order)
+    """Keep the first row per ``keys`` under ``order``.
+
+    The window is partitioned by a 64-bit hash of the keys, then the keys
+    themselves: the groups are the same, but the sort compares the hash
+    first, so string keys with long shared prefixes are rarely compared.
+    """
+    w = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
     return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
 

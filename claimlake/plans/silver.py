@@ -98,10 +98,18 @@ def silver_audit(claims: DataFrame, tagged: DataFrame, checks: DataFrame) -> Dat
 
 
 def bronze_to_silver(claims: DataFrame, patients: DataFrame, providers: DataFrame,
-                     now: dt.datetime | None = None) -> Silver:
-    """The Silver outputs of a set of claims batches, each batch on its own."""
+                     now: dt.datetime | None = None, materialize: bool = False) -> Silver:
+    """The Silver outputs of a set of claims batches, each batch on its own.
+
+    With ``materialize`` the tagged frame is checkpointed to the session's
+    checkpoint folder first: every output then reads it instead of each
+    recomputing the deduplication shuffle (their column needs differ, so
+    Spark cannot share that shuffle by itself).
+    """
     now = now or dt.datetime(2025, 1, 1)
     tagged = tag_claims(claims)
+    if materialize:
+        tagged = tagged.checkpoint(eager=True)
     checks = reference_check(tagged, patients, providers)
     return Silver(
         tagged=tagged,

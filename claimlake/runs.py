@@ -28,6 +28,7 @@ from claimlake.plans.silver import bronze_to_silver as _bronze_to_silver
 from claimlake.plans.silver import impute_counts, notebook_silver, tag_claims
 from claimlake.functions.rules import invalid_discharge, missing_diagnosis, negative_paid
 from claimlake.functions.text import normalize_lower
+from claimlake.session import checkpoint_dir
 from claimlake.sources.tables import Delivery, load_delivery, strip_order
 
 AS_OF = dt.date(2025, 1, 1)
@@ -51,7 +52,9 @@ class Context:
     @property
     def silver(self):
         if self._silver is None:
-            self._silver = _bronze_to_silver(self.d.claims, self.d.patients, self.d.providers, self.now)
+            checkpoint_dir(self.spark)
+            self._silver = _bronze_to_silver(self.d.claims, self.d.patients, self.d.providers, self.now,
+                                             materialize=True)
         return self._silver
 
     def monthly(self) -> DataFrame:
