@@ -82,3 +82,8 @@ def derive_stay(df: DataFrame, inpatient_only: bool = True) -> DataFrame:
 def stamp(df: DataFrame, column: str, now: dt.datetime) -> DataFrame:
     """Add a processing-time column with one value for the whole run."""
     return df.withColumn(column, F.lit(now).cast("timestamp"))
+
+
+def stamp_lineage(df: DataFrame, now: dt.datetime, batch_col: str = "batch_id") -> DataFrame:
+    """Bronze lineage: the source batch and the load time; values unchanged."""
+    return df.withColumns({"source_batch_id": F.col(batch_col), "bronze_loaded_at_utc": F.lit(now).cast("timestamp")})

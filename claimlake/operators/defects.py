@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.rules import invalid_discharge, missing_diagnosis, negative_paid
@@ -51,7 +51,7 @@ def inject_quality_defects(claims: DataFrame, seed: int = 42) -> tuple[DataFrame
         F.count(F.lit(1)).alias("_n"),
         F.count_if((F.col("claim_type") == "inpatient") & F.col("service_date").isNotNull()).alias("_i"),
     )
-    def size(rate: float) -> F.Column:
+    def size(rate: float) -> Column:
         return exact_size(F.col("_n"), rate)
 
     missing = sample_by_sizes(claims, n.select("batch_id", size(MISSING_RATE).alias("_k")),

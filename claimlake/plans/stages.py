@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.operators.cleanse import stamp
+from claimlake.operators.cleanse import stamp, stamp_lineage
 from claimlake.operators.dimensions import current_patients, current_providers
 from claimlake.operators.references import assert_unique
 from claimlake.plans import cohorts, gold, quality
@@ -137,10 +137,9 @@ def to_bronze(spark: SparkSession, root: str, now: dt.datetime, run_id: str | No
     res = StageResult("bronze", run_id, done=todo, skipped=skipped)
     if not todo:
         return res
-    lineage = {"source_batch_id": F.col("batch_id"), "bronze_loaded_at_utc": F.lit(now).cast("timestamp")}
     for t in TABLES:
         df = claims if t == "claims" else raw[t].where(F.col("batch_id").isin(todo))
-        lake.write_batches(df.withColumns(lineage), root, "bronze", t, run_id)
+        lake.write_batches(stamp_lineage(df, now), root, "bronze", t, run_id)
     audits = []
     for t in TABLES:
         r = _counts(raw[t].where(F.col("batch_id").isin(todo)), t, "raw_rows")
@@ -277,24 +276,29 @@ def gold_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
 
 
 def run_batches(spark: SparkSession, delivery: Delivery, root: str, now: dt.datetime,
-                as_of: dt.date = gold.AS_OF, stop_after: str | None = None) -> DataFrame:
+                as_of: dt.date = gold.AS_OF, stop_after: str | None = None,
+                on_gate_failure: str = "warn") -> DataFrame:
     """Raw, profile, Bronze, Silver and Gold in order for every batch.
 
-    A failed quality gate is recorded but does not stop a batch; a Silver
-    abort does.  Finished stages of a batch are skipped, so calling this
-    again after a stop resumes where the last run ended.  ``stop_after``
-    ends the run after the named stage.
+    With ``on_gate_failure="warn"`` (the default) a failed quality gate is
+    recorded but does not stop a batch; ``"stop"`` ends such batches after
+    the profile.  A Silver abort always stops its batch.  Finished stages of
+    a batch are skipped, so calling this again after a stop resumes where
+    the last run ended.  ``stop_after`` ends the run after the named stage.
     """
     run_id = new_run_id(now)
+    only = None
     for stage in STAGES:
         if stage == "raw":
             land_raw(spark, delivery, root, now, run_id)
         elif stage == "profile":
-            profile_raw(spark, root, now, run_id)
+            report = profile_raw(spark, root, now, run_id).report
+            if on_gate_failure == "stop":
+                only = [r.batch_id for r in report.where("quality_gate_passed").select("batch_id").collect()]
         elif stage == "bronze":
-            to_bronze(spark, root, now, run_id)
+            to_bronze(spark, root, now, run_id, only=only)
         elif stage == "silver":
-            to_silver(spark, root, now, run_id)
+            to_silver(spark, root, now, run_id, only=only)
         else:
             to_gold(spark, root, now, as_of, run_id)
         if stage == stop_after:
