@@ -105,19 +105,40 @@ def flag_high_cost(totals: DataFrame, threshold: DataFrame) -> DataFrame:
     )
 
 
-def high_cost_threshold_report(silver: DataFrame, p: str = HIGH_COST_P) -> DataFrame:
-    totals = patient_totals(silver)
-    thr = high_cost_threshold(totals, p)
-    flagged = flag_high_cost(totals, thr).groupBy("batch_id").agg(
-        F.count_if("high_cost_flag").alias("high_cost_patient_count"))
-    return thr.join(flagged, "batch_id").select(
+def _threshold_report(thr: DataFrame, flagged: DataFrame) -> DataFrame:
+    counts = flagged.groupBy("batch_id").agg(F.count_if("high_cost_flag").alias("high_cost_patient_count"))
+    return thr.join(counts, "batch_id").select(
         "batch_id", F.col("patient_count").cast("bigint"), "high_cost_threshold", "high_cost_patient_count")
 
 
+def high_cost_threshold_report(silver: DataFrame, p: str = HIGH_COST_P, totals: DataFrame | None = None) -> DataFrame:
+    """Per batch: patients, exact threshold and flagged patients.
+
+    ``totals`` may be given as already computed ``patient_totals``; the
+    percentile reads them three times.
+    """
+    totals = patient_totals(silver) if totals is None else totals
+    thr = high_cost_threshold(totals, p)
+    return _threshold_report(thr, flag_high_cost(totals, thr))
+
+
 def patient_utilization(silver: DataFrame, patients: DataFrame, as_of: dt.date = AS_OF,
-                        p: str = HIGH_COST_P) -> DataFrame:
-    totals = patient_totals(silver)
-    flagged = flag_high_cost(totals, high_cost_threshold(totals, p))
+                        p: str = HIGH_COST_P, totals: DataFrame | None = None) -> DataFrame:
+    return patient_utilization_with_threshold(silver, patients, as_of, p, totals)[0]
+
+
+def patient_utilization_with_threshold(silver: DataFrame, patients: DataFrame, as_of: dt.date = AS_OF,
+                                       p: str = HIGH_COST_P, totals: DataFrame | None = None
+                                       ) -> tuple[DataFrame, DataFrame]:
+    """Patient KPIs and the per-batch threshold report, sharing one set of
+    patient totals and one percentile computation."""
+    totals = patient_totals(silver) if totals is None else totals
+    thr = high_cost_threshold(totals, p)
+    flagged = flag_high_cost(totals, thr)
+    return _patient_kpis(flagged, patients, as_of), _threshold_report(thr, flagged)
+
+
+def _patient_kpis(flagged: DataFrame, patients: DataFrame, as_of: dt.date) -> DataFrame:
     dim = current_patients(patients).select("patient_id", "date_of_birth", "gender", "state", "risk_score")
     return flagged.join(dim, "patient_id", "left").select(
         "batch_id", "patient_id", "claim_count", *_money_out(), "inpatient_claim_count",

@@ -18,6 +18,7 @@ from claimlake.functions.rules import missing_diagnosis, negative_paid, invalid_
 from claimlake.operators import cleanse
 from claimlake.operators.dedup import keep_earliest, keep_first
 from claimlake.operators.references import reference_counts
+from claimlake.session import materialize as _materialize
 from claimlake.sources.tables import ORDER_COLS
 
 DERIVED = ("service_year", "service_month", "length_of_stay_days")
@@ -101,15 +102,15 @@ def bronze_to_silver(claims: DataFrame, patients: DataFrame, providers: DataFram
                      now: dt.datetime | None = None, materialize: bool = False) -> Silver:
     """The Silver outputs of a set of claims batches, each batch on its own.
 
-    With ``materialize`` the tagged frame is checkpointed to the session's
-    checkpoint folder first: every output then reads it instead of each
+    With ``materialize`` the tagged frame is first written as a table in the
+    session's checkpoint folder: every output then reads it instead of each
     recomputing the deduplication shuffle (their column needs differ, so
     Spark cannot share that shuffle by itself).
     """
     now = now or dt.datetime(2025, 1, 1)
     tagged = tag_claims(claims)
     if materialize:
-        tagged = tagged.checkpoint(eager=True)
+        tagged = _materialize(tagged, "silver-tagged")
     checks = reference_check(tagged, patients, providers)
     return Silver(
         tagged=tagged,

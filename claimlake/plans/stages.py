@@ -233,7 +233,8 @@ def to_gold(spark: SparkSession, root: str, now: dt.datetime, as_of: dt.date = g
     patients, providers = _bronze(spark, root, "patients"), _bronze(spark, root, "providers")
     assert_unique(current_patients(patients), "patient_id", "current patients")
     assert_unique(current_providers(providers), "provider_id", "current providers")
-    pk = stamp(gold.patient_utilization(s, patients, as_of), "gold_published_at_utc", now)
+    pk, threshold = gold.patient_utilization_with_threshold(s, patients, as_of)
+    pk = stamp(pk, "gold_published_at_utc", now)
     lake.write_batches(pk, root, "gold", "patient_utilization", run_id)
     pk = _written(spark, root, "gold", "patient_utilization", run_id)
     tables = {
@@ -248,7 +249,7 @@ def to_gold(spark: SparkSession, root: str, now: dt.datetime, as_of: dt.date = g
     lake.write_batches(cohorts.high_cost_diagnosis_drivers(cohorts.cohort_claims(s, kpis), now),
                        root, "gold", "high_cost_diagnosis_drivers", run_id)
     written = {t: _written(spark, root, "gold", t, run_id) for t in GOLD_TABLES}
-    res.report = gold_audit(s, written, gold.high_cost_threshold_report(s))
+    res.report = gold_audit(s, written, threshold)
     lake.write_audit(stamp(res.report, "gold_published_at_utc", now), root, "gold", run_id)
     return res
 

@@ -28,7 +28,7 @@ from claimlake.plans.silver import bronze_to_silver as _bronze_to_silver
 from claimlake.plans.silver import impute_counts, notebook_silver, tag_claims
 from claimlake.functions.rules import invalid_discharge, missing_diagnosis, negative_paid
 from claimlake.functions.text import normalize_lower
-from claimlake.session import checkpoint_dir
+from claimlake.session import checkpoint_dir, materialize
 from claimlake.sources.tables import Delivery, load_delivery, strip_order
 
 AS_OF = dt.date(2025, 1, 1)
@@ -48,6 +48,7 @@ class Context:
         self.as_of = as_of
         self.d: Delivery = load_delivery(spark, data_dir)
         self._silver = None
+        self._totals = None
 
     @property
     def silver(self):
@@ -66,8 +67,19 @@ class Context:
     def diagnosis(self) -> DataFrame:
         return gold.diagnosis_cost_utilization(self.silver.claims)
 
+    def totals(self) -> DataFrame:
+        """Per (batch, patient) totals, written once: the exact percentile
+        reads them three times and the patient table once more."""
+        if self._totals is None:
+            self._totals = materialize(gold.patient_totals(self.silver.claims), "patient-totals")
+        return self._totals
+
     def patient(self) -> DataFrame:
-        return gold.patient_utilization(self.silver.claims, self.d.patients, self.as_of)
+        return gold.patient_utilization(self.silver.claims, self.d.patients, self.as_of, totals=self.totals())
+
+    def patient_and_threshold(self) -> tuple[DataFrame, DataFrame]:
+        return gold.patient_utilization_with_threshold(self.silver.claims, self.d.patients, self.as_of,
+                                                       totals=self.totals())
 
     def profile(self) -> DataFrame:
         return quality.quality_profile(self.d.claims, self.d.patients, self.d.providers)
@@ -96,12 +108,13 @@ def patient_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_cost_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.high_cost_threshold_report(Context(spark, data_dir).silver.claims)
+    c = Context(spark, data_dir)
+    return gold.high_cost_threshold_report(c.silver.claims, totals=c.totals())
 
 
 def approx_high_cost_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch P90 of per-patient totals (rank error at most n / 10000)."""
-    totals = gold.patient_totals(Context(spark, data_dir).silver.claims)
+    totals = Context(spark, data_dir).totals()
     thr = approx_percentile(totals, "batch_id", "_paid", 0.9, out="approx_threshold")
     flagged = totals.join(thr.select("batch_id", "approx_threshold"), "batch_id").groupBy("batch_id").agg(
         F.count_if(F.col("_paid").cast("double") >= F.col("approx_threshold")).alias("approx_high_cost_patient_count"))
@@ -139,8 +152,8 @@ def high_cost_diagnosis_drivers(spark: SparkSession, data_dir: str) -> DataFrame
 
 def gold_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Context(spark, data_dir)
-    thr = gold.high_cost_threshold_report(c.silver.claims)
-    return cohorts.gold_verification(c.silver.claims, c.monthly(), c.provider(), c.diagnosis(), c.patient(), thr)
+    patient, thr = c.patient_and_threshold()
+    return cohorts.gold_verification(c.silver.claims, c.monthly(), c.provider(), c.diagnosis(), patient, thr)
 
 
 # Quality -----------------------------------------------------------------

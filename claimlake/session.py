@@ -64,3 +64,16 @@ def lake_root(spark: SparkSession) -> str:
 def new_run_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job under the lake root."""
     return os.path.join(lake_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and
+    read it back.
+
+    Cuts the lineage like ``checkpoint()``, survives executor loss, and,
+    being columnar, lets every later branch read only the columns it needs.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "claimlake-tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
