@@ -16,13 +16,42 @@ def _data_cols(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in ORDER_COLS]
 
 
+def _row_hash(df: DataFrame, cols: list[str]) -> F.Column:
+    """64-bit hash of whole rows, equal for rows that grouping treats as equal.
+
+    NaN is hashed as one value and -0.0 as 0.0, as grouping compares them.
+    NULLs are skipped by the hash; that only adds collisions, which the
+    exact second phase resolves.
+    """
+    types = dict(df.dtypes)
+    parts = []
+    for c in cols:
+        if types[c] in ("double", "float"):
+            parts.append(F.when(F.isnan(c), F.lit(float("nan"))).otherwise(F.col(c) + F.lit(0.0)))
+        else:
+            parts.append(F.col(c))
+        parts.append(F.col(c).isNull())
+    return F.xxhash64(*parts)
+
+
 def exact_duplicate_rows(claims: DataFrame, by: str = "batch_id") -> DataFrame:
-    """Per batch: rows, and rows minus distinct whole rows (NULL = NULL, NaN = NaN)."""
-    g = claims.groupBy(*_data_cols(claims)).agg(F.count(F.lit(1)).alias("_n"))
-    return g.groupBy(by).agg(
-        F.sum("_n").cast("bigint").alias("total_rows"),
-        F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_claim_rows"),
-    )
+    """Per batch: rows, and rows minus distinct whole rows (NULL = NULL, NaN = NaN).
+
+    Two phases keep the shuffle small.  First only (batch, row hash) is
+    counted: a row whose hash is unique in its batch cannot be a copy.  Then
+    just the rows whose hash repeats are grouped on all their columns, which
+    makes the count exact even when different rows share a hash.
+    """
+    cols = _data_cols(claims)
+    hashed = claims.select(*cols, _row_hash(claims, cols).alias("_h"))
+    per_hash = hashed.groupBy(by, "_h").agg(F.count(F.lit(1)).alias("_n"))
+    totals = per_hash.groupBy(by).agg(F.sum("_n").cast("bigint").alias("total_rows"))
+    repeated = per_hash.where(F.col("_n") > 1).select(by, "_h")
+    candidates = hashed.join(repeated, [by, "_h"], "left_semi")
+    whole = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    surplus = whole.groupBy(by).agg(F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_claim_rows"))
+    return totals.join(surplus, by, "left").select(
+        by, "total_rows", F.coalesce("duplicate_claim_rows", F.lit(0).cast("bigint")).alias("duplicate_claim_rows"))
 
 
 def duplicate_keys(claims: DataFrame, key: str = "claim_id", by: str = "batch_id") -> DataFrame:

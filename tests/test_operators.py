@@ -137,3 +137,27 @@ def test_results_survive_repartition(spark, small_dir):
     b = gold.monthly_cost_utilization(bronze_to_silver(dl.claims.repartition(5, "patient_id"), dl.patients,
                                                        dl.providers.repartition(3)).claims)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_exact_duplicate_rows_brute_force(spark):
+    from claimlake.operators.duplicates import exact_duplicate_rows
+    nan = float("nan")
+    rows = [("b1", "x", 1.0), ("b1", "x", 1.0), ("b1", "x", 1.0),   # one row three times
+            ("b1", None, 2.0), ("b1", "", 2.0),                      # NULL and empty text differ
+            ("b1", "y", nan), ("b1", "y", nan),                      # NaN equals NaN
+            ("b1", "z", 0.0), ("b1", "z", -0.0),                     # zero and negative zero group together
+            ("b1", None, None), ("b2", None, None), ("b2", None, None),
+            ("b2", "a", None), ("b2", None, 5.0)]
+    df = spark.createDataFrame(rows, "batch_id string, s string, v double").repartition(3)
+    got = {r.batch_id: (r.total_rows, r.duplicate_claim_rows) for r in exact_duplicate_rows(df).collect()}
+
+    def norm(v):
+        if isinstance(v, float):
+            return "nan" if v != v else v + 0.0
+        return v
+
+    expected = {}
+    for b in {r[0] for r in rows}:
+        mine = [tuple(norm(x) for x in r) for r in rows if r[0] == b]
+        expected[b] = (len(mine), len(mine) - len(set(mine)))
+    assert got == expected
