@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.money import ratio_half_up, sum_money
 from claimlake.operators.cleanse import stamp
 
-NOW = dt.datetime(2025, 1, 1)
+NOW = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 HIGH_COST_DEFINITION = "P90 — top 10% by total paid amount"
 
 

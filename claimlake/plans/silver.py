@@ -107,7 +107,7 @@ def bronze_to_silver(claims: DataFrame, patients: DataFrame, providers: DataFram
     recomputing the deduplication shuffle (their column needs differ, so
     Spark cannot share that shuffle by itself).
     """
-    now = now or dt.datetime(2025, 1, 1)
+    now = now or dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
     tagged = tag_claims(claims)
     if materialize:
         tagged = _materialize(tagged, "silver-tagged")
@@ -137,7 +137,7 @@ def notebook_silver(claims: DataFrame, now: dt.datetime | None = None) -> tuple[
     delivered doubles, NULL diagnosis columns filled one by one, stay for any
     claim with both dates, and no reference abort.
     """
-    now = now or dt.datetime(2025, 1, 1)
+    now = now or dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
     kept = keep_earliest(claims)
     rules = [negative_paid(), invalid_discharge()]
     tagged = cleanse.tag_quarantine(kept, rules, sep="_and_")

@@ -32,7 +32,7 @@ from claimlake.session import checkpoint_dir, materialize
 from claimlake.sources.tables import Delivery, load_delivery, strip_order
 
 AS_OF = dt.date(2025, 1, 1)
-NOW = dt.datetime(2025, 1, 1)
+NOW = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 CLAIM_VIEW_COLS = ["claim_id", "batch_id", "patient_id", "provider_id", "claim_type", "service_date",
                    "diagnosis_code", "billed_amount", "paid_amount", "claim_status"]
@@ -42,6 +42,9 @@ class Context:
     """The delivered tables of one folder and the plans derived from them."""
 
     def __init__(self, spark: SparkSession, data_dir: str, now: dt.datetime = NOW, as_of: dt.date = AS_OF):
+        # The feed's *_utc columns are UTC instants; dates taken from them
+        # (such as a landing date) are UTC dates whatever the caller's zone.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.data_dir = data_dir
         self.now = now
