@@ -355,3 +355,16 @@ SELECT * EXCLUDE (_pos) REPLACE (
   CASE WHEN admission_date IS NOT NULL AND discharge_date IS NOT NULL THEN CAST(discharge_date - admission_date AS BIGINT) END
     AS length_of_stay_days
 FROM _early WHERE NOT (coalesce(paid_amount < 0, false) OR coalesce(discharge_date < service_date, false))"""
+
+PROVIDER_CONCENTRATION_SQL = with_gold(f"""
+, _r AS (SELECT batch_id, provider_id, CAST(total_paid_amount AS DECIMAL(18,2)) AS paid,
+                row_number() OVER (PARTITION BY batch_id ORDER BY total_paid_amount DESC, provider_id) AS rk
+         FROM _provider),
+_t AS (SELECT batch_id, count(*) AS provider_count, coalesce(sum(paid), 0) AS total_paid,
+              sum(paid) FILTER (WHERE rk = 1) AS top1, sum(paid) FILTER (WHERE rk <= 10) AS topk,
+              max(provider_id) FILTER (WHERE rk = 1) AS largest_provider_id
+       FROM _r GROUP BY batch_id)
+SELECT batch_id, provider_count, largest_provider_id,
+       {ratio('top1 * 100', 'total_paid', 2)} AS largest_provider_share_pct,
+       {ratio('topk * 100', 'total_paid', 2)} AS top10_share_pct
+FROM _t""").replace("\n, _r AS", ",\n_r AS")

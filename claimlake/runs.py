@@ -345,6 +345,11 @@ def provider_table(spark: SparkSession, data_dir: str, specialty: str = reports.
     return reports.provider_table(Context(spark, data_dir).provider(), specialty)
 
 
+def provider_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each batch's paid total its largest providers hold."""
+    return reports.provider_concentration(Context(spark, data_dir).provider())
+
+
 def list_published_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.list_published_batches(Context(spark, data_dir).silver.claims)
 

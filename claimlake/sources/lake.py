@@ -133,3 +133,8 @@ def refuse_finished(requested: list[str], finished: list[str], stage: str) -> No
     clash = sorted(set(requested) & set(finished))
     if clash:
         raise BatchExistsError(f"{stage}: batches already written: {clash}")
+
+
+def catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """A table published to the catalog (see ``plans.stages.publish_catalog``)."""
+    return spark.table(f"{database}.{name}")

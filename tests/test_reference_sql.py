@@ -41,6 +41,7 @@ CASES = {
     "top_high_cost_patients": (runs.top_high_cost_patients, sql.TOP_HIGH_COST_PATIENTS_SQL),
     "provider_table": (runs.provider_table, sql.PROVIDER_TABLE_SQL),
     "list_published_batches": (runs.list_published_batches, sql.LIST_PUBLISHED_BATCHES_SQL),
+    "provider_concentration": (runs.provider_concentration, sql.PROVIDER_CONCENTRATION_SQL),
     "clean_claim_rows": (runs.clean_claim_rows, sql.CLEAN_CLAIM_ROWS_SQL),
     "cross_batch_resubmissions": (runs.cross_batch_resubmissions, sql.CROSS_BATCH_RESUBMISSIONS_SQL),
     "cumulative_silver_claims": (runs.cumulative_silver_claims, sql.CUMULATIVE_SILVER_CLAIMS_SQL),
