@@ -126,13 +126,34 @@ def approx_high_cost_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_monthly_unique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ distinct patients and providers per month (1% target error)."""
+    """Distinct patients and providers per month, from HyperLogLog++ sketches.
+
+    Small groups are where a sketch's relative error is largest (one hash
+    collision among 18 values is already 5.6%), so groups estimated below
+    1,000 distinct values are recounted exactly; they are small by
+    definition, so the recount is cheap.  Above that the sketch's standard
+    error is about 0.8%.
+    """
     s = Context(spark, data_dir).silver.claims
-    return s.groupBy("batch_id", "service_year", "service_month").agg(
+    keys = ["batch_id", "service_year", "service_month"]
+    approx = s.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("claim_count"),
-        F.approx_count_distinct("patient_id", 0.01).alias("approx_unique_patients"),
-        F.approx_count_distinct("provider_id", 0.01).alias("approx_unique_providers"),
+        F.approx_count_distinct("patient_id", 0.01).alias("_ap"),
+        F.approx_count_distinct("provider_id", 0.01).alias("_av"),
     )
+    small = approx.where((F.col("_ap") < EXACT_BELOW) | (F.col("_av") < EXACT_BELOW)).select(*keys)
+    cond = [s[k].eqNullSafe(small[k]) for k in keys]
+    exact = s.join(small, cond, "left_semi").groupBy(*keys).agg(
+        F.count_distinct("patient_id").alias("_ep"), F.count_distinct("provider_id").alias("_ev"))
+    j = approx.join(exact, [approx[k].eqNullSafe(exact[k]) for k in keys], "left")
+    return j.select(
+        *[approx[k] for k in keys], "claim_count",
+        F.when(F.col("_ap") < EXACT_BELOW, F.col("_ep")).otherwise(F.col("_ap")).alias("approx_unique_patients"),
+        F.when(F.col("_av") < EXACT_BELOW, F.col("_ev")).otherwise(F.col("_av")).alias("approx_unique_providers"),
+    )
+
+
+EXACT_BELOW = 1000
 
 
 # Cohort studies ------------------------------------------------------------
