@@ -51,8 +51,9 @@ def cross_batch_resubmissions(claims: DataFrame) -> DataFrame:
     kept = keep_first(claims).select(
         "claim_id", "batch_id", normalize_lower("claim_status").alias("_status"),
         nan_to_null("paid_amount").alias("_paid"))
+    # Kept rows are unique per (batch_id, claim_id): counting rows counts batches.
     g = kept.groupBy("claim_id").agg(
-        F.count_distinct("batch_id").alias("batch_count"),
+        F.count(F.lit(1)).alias("batch_count"),
         F.min("batch_id").alias("first_batch_id"),
         F.max("batch_id").alias("last_batch_id"),
         F.min_by(F.struct("_status", "_paid"), "batch_id").alias("_first"),

@@ -384,7 +384,7 @@ def publish_catalog(spark: SparkSession, root: str, database: str, now: dt.datet
     and older versions are never deleted.
     """
     version = version or new_run_id(now)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{os.path.join(root, '_catalog', '_database')}'")
     published = []
     sources = {name: lake.read_committed(spark, root, layer, table, stage)
                for name, (layer, table, stage) in CATALOG_TABLES.items()}
