@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.dates import length_of_stay
-from claimlake.functions.money import nan_to_null, to_money
+from claimlake.functions.money import to_money
 from claimlake.functions.rules import Rule, any_failed, failed_reasons, missing_diagnosis, quarantine_rules
 from claimlake.functions.text import normalize_lower
 

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.dates import age_calendar, age_days365
-from claimlake.functions.money import nan_to_null
+from claimlake.functions.money import sum_money
+from claimlake.functions.rules import invalid_discharge, missing_diagnosis, negative_paid
 from claimlake.operators import defects
+from claimlake.operators.cleanse import coerce_and_normalize
 from claimlake.operators.dedup import keep_earliest, keep_first
 from claimlake.operators.dimensions import current_patients as _current_patients
 from claimlake.operators.dimensions import current_providers as _current_providers
@@ -23,13 +25,12 @@ from claimlake.operators.duplicates import duplicate_keys, exact_duplicate_rows,
 from claimlake.operators.quantiles import approx_percentile
 from claimlake.operators.references import orphan_rows
 from claimlake.operators.sampling import sample_exact
-from claimlake.plans import cohorts, gold, history, quality, reports
+from claimlake.plans import cohorts, gold, history, quality, reports, stages
 from claimlake.plans.silver import bronze_to_silver as _bronze_to_silver
-from claimlake.plans.silver import impute_counts, notebook_silver, tag_claims
-from claimlake.functions.rules import invalid_discharge, missing_diagnosis, negative_paid
-from claimlake.functions.text import normalize_lower
-from claimlake.session import checkpoint_dir, materialize
+from claimlake.plans.silver import impute_counts, notebook_silver
+from claimlake.session import checkpoint_dir, materialize, new_run_root
 from claimlake.sources.tables import Delivery, load_delivery, strip_order
+from claimlake.streaming import jobs
 
 AS_OF = dt.date(2025, 1, 1)
 NOW = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -253,7 +254,6 @@ def dedup_claims_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_and_normalize_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    from claimlake.operators.cleanse import coerce_and_normalize
     return coerce_and_normalize(Context(spark, data_dir).d.claims).select(
         "claim_id", "batch_id", "claim_type", "claim_status", "billed_amount", "allowed_amount", "paid_amount")
 
@@ -276,7 +276,6 @@ def quarantine_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from claimlake.functions.money import sum_money
     q = Context(spark, data_dir).silver.quarantine
     return q.groupBy("batch_id", "quarantine_reason").agg(
         F.count(F.lit(1)).alias("claim_count"), sum_money("paid_amount").cast("double").alias("total_paid_amount"))
@@ -416,12 +415,10 @@ def late_claim_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 # Stage jobs: each call runs in a fresh folder under the lake root ----------
 
 def _stage_context(spark: SparkSession, data_dir: str, name: str):
-    from claimlake.session import new_run_root
     return Context(spark, data_dir), new_run_root(spark, name)
 
 
 def land_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    from claimlake.plans import stages
     c, root = _stage_context(spark, data_dir, "land")
     return stages.land_raw(spark, c.d, root, c.now).report
 
@@ -431,14 +428,12 @@ def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    from claimlake.plans import stages
     c, root = _stage_context(spark, data_dir, "bronze")
     stages.land_raw(spark, c.d, root, c.now)
     return stages.to_bronze(spark, root, c.now).report
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    from claimlake.plans import stages
     c, root = _stage_context(spark, data_dir, "gold")
     stages.run_batches(spark, c.d, root, c.now, c.as_of)
     audit = stages.lake.read_audit(spark, root, "gold")
@@ -447,14 +442,12 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_batches_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    from claimlake.plans import stages
     c, root = _stage_context(spark, data_dir, "e2e")
     return stages.run_batches(spark, c.d, root, c.now, c.as_of)
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run stopped after Bronze, then resumed: per batch, where it stopped and ended."""
-    from claimlake.plans import stages
     c, root = _stage_context(spark, data_dir, "resume")
     first = stages.run_batches(spark, c.d, root, c.now, c.as_of, stop_after="bronze")
     stopped = {r.batch_id: r.completed_stage for r in first.collect()}
@@ -464,14 +457,12 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_gold_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    from claimlake.plans import stages
     c, root = _stage_context(spark, data_dir, "export")
     stages.run_batches(spark, c.d, root, c.now, c.as_of)
     return stages.export_gold_csv(spark, root, f"{root}/exports", c.now)
 
 
 def publish_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    from claimlake.plans import stages
     c, root = _stage_context(spark, data_dir, "catalog")
     stages.run_batches(spark, c.d, root, c.now, c.as_of)
     return stages.publish_catalog(spark, root, "claims_lake", c.now)
@@ -480,8 +471,6 @@ def publish_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streaming -----------------------------------------------------------------
 
 def _land_one_by_one(spark, c: Context, root: str, batches: list[str]) -> None:
-    from claimlake.plans import stages
-    from claimlake.sources.tables import Delivery
     for b in batches:
         one = Delivery(*(df.where(F.col("batch_id") == b) for df in (c.d.claims, c.d.patients, c.d.providers)),
                        manifests=c.d.manifests.where(F.col("batch_id") == b))
@@ -492,7 +481,6 @@ def _stream_through(spark, data_dir: str, name: str, monthly: bool) -> tuple[Con
     """Land the batches one at a time in landing order; after each landing
     the streams start from their checkpoints, process what arrived and stop,
     so every batch crosses a stop and restart."""
-    from claimlake.streaming import jobs
     c, root = _stage_context(spark, data_dir, name)
     batches = sorted(r.batch_id for r in c.d.claims.select("batch_id").distinct().collect())
     ck_silver, ck_month = f"{root}/_streams/silver", f"{root}/_streams/monthly"
@@ -505,7 +493,6 @@ def _stream_through(spark, data_dir: str, name: str, monthly: bool) -> tuple[Con
 
 
 def streaming_claims_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    from claimlake.plans import stages
     _, root = _stream_through(spark, data_dir, "stream-silver", monthly=False)
     return stages.silver_claims(spark, root).select(
         "batch_id", "claim_id", "patient_id", "provider_id", "claim_type", "service_date", "diagnosis_code",
@@ -513,6 +500,5 @@ def streaming_claims_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_monthly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    from claimlake.streaming import jobs
     _, root = _stream_through(spark, data_dir, "stream-monthly", monthly=True)
     return jobs.monthly_totals(spark, root)
