@@ -345,7 +345,7 @@ SELECT batch_id, claim_id FROM claims GROUP BY batch_id, claim_id
 HAVING count(*) = 1 AND bool_and(diagnosis_code IS NOT NULL) AND bool_and(coalesce(paid_amount >= 0 OR isnan(paid_amount), true))
    AND bool_and(coalesce(discharge_date >= service_date, true))"""
 
-NOTEBOOK_BRONZE_TO_SILVER_SQL = f"""WITH {ORDERED},
+LENIENT_BRONZE_TO_SILVER_SQL = f"""WITH {ORDERED},
 _early AS (SELECT * FROM _ordered QUALIFY row_number() OVER (PARTITION BY batch_id, claim_id
            ORDER BY ingestion_timestamp_utc ASC NULLS LAST, _pos) = 1)
 SELECT * EXCLUDE (_pos) REPLACE (

@@ -130,12 +130,13 @@ def impute_counts(tagged: DataFrame) -> DataFrame:
     )
 
 
-def notebook_silver(claims: DataFrame, now: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
-    """The second implementation's Silver: (published, quarantined).
+def lenient_silver(claims: DataFrame, now: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """A lenient Silver variant: (published, quarantined).
 
     Earliest-landed copy per claim, no text normalization, amounts kept as
     delivered doubles, NULL diagnosis columns filled one by one, stay for any
-    claim with both dates, and no reference abort.
+    claim with both dates, reasons joined by ``_and_``, and no abort on
+    unknown references.  Useful to compare with the strict Silver.
     """
     now = now or dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
     kept = keep_earliest(claims)

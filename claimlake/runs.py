@@ -27,7 +27,7 @@ from claimlake.operators.references import orphan_rows
 from claimlake.operators.sampling import sample_exact
 from claimlake.plans import cohorts, gold, history, quality, reports, stages
 from claimlake.plans.silver import bronze_to_silver as _bronze_to_silver
-from claimlake.plans.silver import impute_counts, notebook_silver
+from claimlake.plans.silver import impute_counts, lenient_silver
 from claimlake.session import checkpoint_dir, materialize, new_run_root
 from claimlake.sources.tables import Delivery, load_delivery, strip_order
 from claimlake.streaming import jobs
@@ -294,9 +294,10 @@ def silver_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return Context(spark, data_dir).silver.audit
 
 
-def notebook_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def lenient_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver by the lenient rules: earliest-landed copies, no abort."""
     c = Context(spark, data_dir)
-    published, _ = notebook_silver(c.d.claims, c.now)
+    published, _ = lenient_silver(c.d.claims, c.now)
     return published
 
 

@@ -9,7 +9,7 @@ from claimlake.functions.dates import age_calendar, age_days365
 from claimlake.operators.cleanse import coerce_and_normalize
 from claimlake.operators.references import DuplicateKeyError, assert_unique
 from claimlake.plans import cohorts, gold, quality
-from claimlake.plans.silver import bronze_to_silver, notebook_silver
+from claimlake.plans.silver import bronze_to_silver, lenient_silver
 from tests.fixtures import claim, edge_claims, edge_patients, edge_providers, patient, provider, write_delivery
 
 NOW = dt.datetime(2025, 1, 1)
@@ -67,8 +67,8 @@ def test_cohort(edge):
     assert study[(True,)].total_paid_amount == 7800.0
 
 
-def test_notebook_variant_keeps_null_paid_row(edge):
-    published, quarantined = notebook_silver(edge.claims, NOW)
+def test_lenient_variant_keeps_null_paid_row(edge):
+    published, quarantined = lenient_silver(edge.claims, NOW)
     ids = {r.claim_id for r in published.collect()}
     assert "C08" in ids and len(ids) == 7
     assert {r.quarantine_reason for r in quarantined.collect()} == {

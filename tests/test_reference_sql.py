@@ -59,7 +59,7 @@ CASES = {
     "current_providers": (runs.current_providers, sql.CURRENT_PROVIDERS_SQL),
     "patient_age_years": (runs.patient_age_years, sql.PATIENT_AGE_YEARS_SQL),
     "bronze_to_silver": (runs.bronze_to_silver, sql.BRONZE_TO_SILVER_SQL),
-    "notebook_bronze_to_silver": (runs.notebook_bronze_to_silver, sql.NOTEBOOK_BRONZE_TO_SILVER_SQL),
+    "lenient_bronze_to_silver": (runs.lenient_bronze_to_silver, sql.LENIENT_BRONZE_TO_SILVER_SQL),
 }
 
 
