@@ -158,3 +158,20 @@ def test_repeated_dimension_key_is_an_error(spark):
     df = spark.createDataFrame([("PR1",), ("PR1",)], "provider_id string")
     with pytest.raises(DuplicateKeyError):
         assert_unique(df, "provider_id", "providers")
+
+
+def test_schema_check_and_extra_columns(spark, tmp_root):
+    from claimlake.sources.schemas import SchemaError, check_schema
+    from claimlake.sources.tables import read_claims
+    rows = [claim("C1", "PT1", "PR1", "professional", "2024-01-02")]
+    dl = write_delivery(spark, tmp_root, rows, [patient("PT1")], [provider("PR1")])
+    with pytest.raises(SchemaError, match="missing"):
+        check_schema(dl.claims.drop("paid_amount"), "claims")
+    with pytest.raises(SchemaError, match="paid_amount is string"):
+        check_schema(dl.claims.withColumn("paid_amount", F.col("paid_amount").cast("string")), "claims")
+    extra_path = f"{tmp_root}/extra.parquet"
+    dl.claims.drop("_source_file", "_source_row").withColumn("sender_note", F.lit("made-up note")) \
+        .coalesce(1).write.parquet(extra_path)
+    extra = read_claims(spark, extra_path)
+    s = bronze_to_silver(extra, dl.patients, dl.providers, NOW)
+    assert [r.sender_note for r in s.claims.collect()] == ["made-up note"]
