@@ -175,3 +175,24 @@ def test_schema_check_and_extra_columns(spark, tmp_root):
     extra = read_claims(spark, extra_path)
     s = bronze_to_silver(extra, dl.patients, dl.providers, NOW)
     assert [r.sender_note for r in s.claims.collect()] == ["made-up note"]
+
+
+def test_hot_keys_stay_correct(spark, tmp_root):
+    # One claim id holds a third of all rows and one provider another third.
+    rows = []
+    for i in range(300):
+        rows.append(claim(f"C{i:04d}", f"PT{i % 7}", "PR_HOT" if i % 3 == 0 else f"PR{i % 5}", "professional",
+                          "2024-01-02", paid=float(i)))
+    hot = [claim("CHOT", "PT1", "PR1", "professional", "2024-01-03", paid=1.0 + (i % 2)) for i in range(150)]
+    rows = rows[:100] + hot + rows[100:]
+    pats = [patient(f"PT{i}") for i in range(7)]
+    provs = [provider("PR_HOT")] + [provider(f"PR{i}") for i in range(5)]
+    dl = write_delivery(spark, tmp_root, rows, pats, provs)
+    s = bronze_to_silver(dl.claims.repartition(7), dl.patients, dl.providers, NOW)
+    got = by(s.claims, "claim_id")
+    assert len(got) == 301 and float(got[("CHOT",)].paid_amount) == 1.0
+    a = s.audit.collect()[0]
+    assert (a.input_claim_rows, a.duplicate_claim_rows_removed) == (450, 149)
+    perf = by(gold.provider_performance(s.claims, dl.providers), "provider_id")
+    assert perf[("PR_HOT",)].claim_count == 100
+    assert perf[("PR_HOT",)].total_paid_amount == float(sum(i for i in range(300) if i % 3 == 0))

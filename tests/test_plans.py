@@ -27,3 +27,13 @@ def test_dimension_filters_reach_the_scan(spark, small_dir):
     df = runs.monthly_cost_utilization(spark, small_dir)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(patient_id)]" in text or "IsNotNull(patient_id)" in text
+
+
+def test_dedup_limits_each_key_before_the_shuffle(spark, small_dir):
+    from claimlake.operators.dedup import keep_first
+    from claimlake.sources.tables import load_delivery
+    text = plan_text(keep_first(load_delivery(spark, small_dir).claims))
+    partial = text.find("WindowGroupLimit")
+    assert "Partial" in text and partial >= 0
+    # In the plan text the map-side (Partial) limit sits below the exchange.
+    assert text.rfind("Exchange") < text.rfind("Partial")
