@@ -196,3 +196,13 @@ def test_hot_keys_stay_correct(spark, tmp_root):
     perf = by(gold.provider_performance(s.claims, dl.providers), "provider_id")
     assert perf[("PR_HOT",)].claim_count == 100
     assert perf[("PR_HOT",)].total_paid_amount == float(sum(i for i in range(300) if i % 3 == 0))
+
+
+def test_order_kpis(spark, edge):
+    from claimlake.plans.reports import order_kpis
+    s = bronze_to_silver(edge.claims, edge.patients, edge.providers, NOW)
+    months = [(r.service_year, r.service_month) for r in order_kpis(gold.monthly_cost_utilization(s.claims), "monthly").collect()]
+    assert months == [(2024, 1), (2024, 2), (2024, 3), (None, None)]
+    ties = spark.createDataFrame([("b", "PR2", 5.0), ("b", "PR1", 5.0), ("b", "PR3", 9.0), ("a", "PR9", 1.0)],
+                                 "batch_id string, provider_id string, total_paid_amount double")
+    assert [r.provider_id for r in order_kpis(ties, "provider").collect()] == ["PR9", "PR3", "PR1", "PR2"]
