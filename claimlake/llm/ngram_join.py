@@ -5,6 +5,10 @@ band of MinHash values agrees. Candidates are compared value by value, a few
 more at a time: once the posterior probability that the pair reaches the
 threshold falls below a tolerance, the pair is dropped. What is left is
 verified on the full n-gram sets.
+
+In a large group of near copies every pair may be a link. Pairs are therefore
+never written out: texts are compared in blocks of limited size, and a block
+gives each text its number of links and one text that it is connected to.
 """
 
 from __future__ import annotations
@@ -24,8 +28,9 @@ from claimlake.llm.tables import written
 BANDS, BAND_ROWS = 24, 4
 #: MinHash values compared before each decision.
 STEP = 16
-#: Members of a bucket that are compared in one piece.
-BLOCK = 512
+#: Texts in a block whose MinHash values are compared; texts and n-grams in one
+#: whose n-gram sets are.
+SIGNED_BLOCK, TEXT_BLOCK, GRAM_BLOCK = 1024, 512, 150_000
 
 
 def join_near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, tolerance: float = 1e-5) -> DataFrame:
@@ -45,12 +50,11 @@ def join_near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5
     signed = written(docs.mapInArrow(_signer(words), "doc_id long, key binary, signature binary, bands array<long>"))
     texts = written(signed.where("key is not null").groupBy("key").agg(
         F.count("*").alias("copies"), F.first("signature").alias("signature"), F.first("bands").alias("bands")))
-    links = written(_verify(docs, _candidates(texts, threshold, tolerance), threshold, words))
-    component = connected_components(links)
-    copies = texts.select("key", "copies")
-    partners = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).join(
-        copies.withColumnRenamed("key", "b"), "b").groupBy(F.col("a").alias("key")).agg(F.sum("copies").alias("near"))
-    classes = written(copies.join(partners, "key", "left").join(component.withColumnRenamed("node", "key"), "key", "left").select(
+    candidates = connected_components(_candidates(texts, threshold, tolerance))
+    links = written(_verify(docs, candidates, texts, threshold, words))
+    component = connected_components(links.select(F.col("key").alias("a"), F.col("root").alias("b")))
+    near = links.groupBy("key").agg(F.sum("near").alias("near"))
+    classes = written(texts.select("key", "copies").join(near, "key", "left").join(component.withColumnRenamed("node", "key"), "key", "left").select(
         "key", F.coalesce("component", "key").alias("component"), (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links")))
     placed = written(signed.select("doc_id", "key").join(classes, "key", "left"))
     names = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("class_id"))
@@ -105,75 +109,139 @@ def least_matches(compared: int, threshold: float, tolerance: float) -> int:
     return compared
 
 
-def _candidates(texts: DataFrame, threshold: float, tolerance: float) -> DataFrame:
-    """Pairs of keys that share a band and pass the posterior test.
+def _pieces(members: DataFrame, group: str, blocks) -> DataFrame:
+    """Deal each group's rows into ``blocks`` blocks by key, and repeat them so
+    that every two blocks meet in one piece. Adds piece, side (the row's block)
+    and crossed (whether the piece holds two blocks)."""
+    members = members.withColumn("blocks", F.ceil(blocks).cast("int")).withColumn("side", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    low, high = F.least("side", "other"), F.greatest("side", "other")
+    return members.withColumns({"piece": F.xxhash64(group, low, high), "crossed": low != high}).drop(group, "blocks", "other")
 
-    A bucket of any size is cut into blocks by key, and each pair of blocks is
-    compared on its own, so no task holds a whole bucket.
-    """
+
+def _by_piece(work):
+    """Run ``work`` on tables of whole pieces, from rows sorted by piece."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([held, rows]).combine_chunks() if held else rows
+            piece = rows["piece"].to_numpy()
+            cut = int(np.searchsorted(piece, piece[-1])) if len(piece) else 0  # the last piece may go on in the next batch
+            if cut:
+                yield work(rows.slice(0, cut).combine_chunks())
+            held = rows.slice(cut)
+        if held:
+            yield work(held.combine_chunks())
+
+    return run
+
+
+def unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Connect the pairs (a, b); ``parent`` gives each item's smallest connected item."""
+    while len(a):
+        ra, rb = parent[a], parent[b]
+        apart = ra != rb
+        a, b, ra, rb = a[apart], b[apart], ra[apart], rb[apart]
+        np.minimum.at(parent, np.maximum(ra, rb), np.minimum(ra, rb))
+        while (parent[parent] != parent).any():
+            parent[:] = parent[parent]
+
+
+def _candidates(texts: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+    """Links (a, b) that connect all texts which share a band and pass the
+    posterior test, directly or over others."""
     banded = texts.select("key", F.explode("bands").alias("band"))
     shared = written(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
     members = banded.join(shared, "band").join(texts.select("key", "signature"), "key")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    members = members.withColumn("block", F.pmod(F.xxhash64("key"), blocks).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    low, high = F.least("block", "other"), F.greatest("block", "other")
-    members = members.select(
-        F.xxhash64("band", low, high).alias("piece"), "key", "signature", F.col("block").alias("side"), (low != high).alias("crossed"))
+    members = _pieces(members, "band", F.col("n") / SIGNED_BLOCK).select("piece", "key", "signature", "side", "crossed")
     bounds = [(m, least_matches(m, threshold, tolerance)) for m in range(STEP, BANDS * BAND_ROWS + 1, STEP)]
 
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
-        piece = rows["piece"].to_numpy()
-        side, crossed = rows["side"].to_numpy(), rows["crossed"].to_numpy()
+    def connect(rows: pa.Table) -> pa.RecordBatch:
+        piece, side, crossed = (rows[c].to_numpy() for c in ("piece", "side", "crossed"))
         signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(piece), -1)
-        found = [np.zeros((2, 0), np.int64)]
+        parent = np.arange(len(piece))
         for apart in range(1, len(piece)):
             i = np.flatnonzero(piece[apart:] == piece[:-apart])
             if not len(i):
                 break
-            i = i[~crossed[i] | (side[i] != side[i + apart])]
+            i = i[(~crossed[i] | (side[i] != side[i + apart])) & (parent[i] != parent[i + apart])]
             equal = np.zeros(len(i), np.int64)
             for compared, least in bounds:
                 part = slice(compared - STEP, compared)
                 equal += (signatures[i, part] == signatures[i + apart, part]).sum(1)
                 i, equal = i[equal >= least], equal[equal >= least]
-            found.append(np.stack([i, i + apart]))
-        a, b = np.concatenate(found, 1)
+            unite(parent, i, i + apart)
+        a = np.flatnonzero(parent != np.arange(len(parent)))
         keys = rows["key"].combine_chunks()
-        return pa.RecordBatch.from_arrays([keys.take(pa.array(a)), keys.take(pa.array(b))], ["a", "b"])
+        return pa.RecordBatch.from_arrays([keys.take(pa.array(a)), keys.take(pa.array(parent[a]))], ["a", "b"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = pa.concat_tables([held, rows]).combine_chunks() if held else rows
-            piece = rows["piece"].to_numpy()
-            cut = int(np.searchsorted(piece, piece[-1])) if len(piece) else 0  # the last piece may go on in the next batch
-            if cut:
-                yield pairs(rows.slice(0, cut))
-            held = rows.slice(cut)
-        if held:
-            yield pairs(held)
+    return members.repartition("piece").sortWithinPartitions("piece").mapInArrow(_by_piece(connect), "a binary, b binary")
 
-    near = members.repartition("piece").sortWithinPartitions("piece").mapInArrow(compare, "a binary, b binary")
-    return written(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct())
 
+def _verify(docs: DataFrame, candidates: DataFrame, texts: DataFrame, threshold: float, words: int) -> DataFrame:
+    """Compare the n-gram sets of all texts in each candidate component.
 
-def _verify(docs: DataFrame, pairs: DataFrame, threshold: float, words: int) -> DataFrame:
-    """The pairs whose n-gram sets are similar enough."""
+    Returns rows of key, near (documents linked to it in one piece) and root
+    (a text that it is connected to there).
+    """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for i, j in chunks(texts):
-                hashes, starts = shingle_hashes(texts[i:j], words)
+            some = batch.column("text").to_pylist()
+            for i, j in chunks(some):
+                hashes, starts = shingle_hashes(some[i:j], words)
                 own = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(starts[:-1], starts[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column("key")[i:j], pa.array(own, pa.list_(pa.int64()))], ["key", "grams"])
 
-    wanted = pairs.select(F.col("a").alias("key")).unionAll(pairs.select(F.col("b").alias("key"))).distinct()
-    texts = docs.join(written(wanted), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
-    grams = written(texts.mapInArrow(sets, "key binary, grams array<long>"))
-    both = F.size(F.array_intersect("grams", "others"))
-    return (pairs.join(grams.withColumnRenamed("key", "a"), "a")
-            .join(grams.select(F.col("key").alias("b"), F.col("grams").alias("others")), "b")
-            .where(both >= F.lit(threshold) * (F.size("grams") + F.size("others") - both) - 1e-9)
-            .select("a", "b"))
+    # Any share of the documents may be wanted, so they are always joined by a shuffle.
+    wanted = docs.select("key", "text").join(candidates.select(F.col("node").alias("key")).hint("merge"), "key", "left_semi")
+    grams = written(wanted.groupBy("key").agg(F.first("text").alias("text")).mapInArrow(sets, "key binary, grams array<long>"))
+    members = written(candidates.withColumnRenamed("node", "key").join(grams.select("key", F.size("grams").alias("size")), "key").join(
+        texts.select("key", "copies"), "key"))
+    blocks = written(members.groupBy("component").agg(F.greatest(F.count("*") / TEXT_BLOCK, F.sum("size") / GRAM_BLOCK).alias("need")))
+    pieces = _pieces(members.join(blocks, "component"), "component", F.col("need")).join(grams, "key").select(
+        "piece", "key", "copies", "grams", "side", "crossed")
+
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        piece, side, crossed, copies = (rows[c].to_numpy() for c in ("piece", "side", "crossed", "copies"))
+        lists = rows["grams"].combine_chunks()
+        offsets, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+        near, parent = np.zeros(len(piece), np.int64), np.arange(len(piece))
+        edges = np.flatnonzero(np.concatenate([[True], piece[1:] != piece[:-1], [True]]))
+        for a, b in zip(edges[:-1], edges[1:]):
+            linked = similar(values[offsets[a]:offsets[b]], np.diff(offsets[a:b + 1]), threshold)
+            if crossed[a]:
+                linked &= side[a:b, None] != side[None, a:b]
+            near[a:b] = linked @ copies[a:b]
+            i, j = np.nonzero(np.triu(linked))
+            unite(parent, a + i, a + j)
+        found = np.flatnonzero(near)
+        keys = rows["key"].combine_chunks()
+        return pa.RecordBatch.from_arrays(
+            [keys.take(pa.array(found)), pa.array(near[found]), keys.take(pa.array(parent[found]))], ["key", "near", "root"])
+
+    return pieces.repartition("piece").sortWithinPartitions("piece").mapInArrow(_by_piece(compare), "key binary, near long, root binary")
+
+
+def similar(grams: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """Which sets reach the threshold with which others, as a square of booleans.
+
+    ``grams`` holds the sets one after the other. Shared members are counted by
+    a product of matrices, some thousand members at a time.
+    """
+    n, width = len(sizes), 4096
+    row = np.repeat(np.arange(n), sizes)
+    _, member, count = np.unique(grams, return_inverse=True, return_counts=True)
+    row, member = row[count[member] > 1], member[count[member] > 1]
+    order = np.argsort(member, kind="stable")
+    row, member = row[order], np.unique(member[order], return_inverse=True)[1]
+    both = np.zeros((n, n), np.float32)
+    last = int(member[-1]) + 1 if len(member) else 0
+    for low in range(0, last, width):
+        a, b = np.searchsorted(member, (low, low + width))
+        part = np.zeros((n, min(width, last - low)), np.float32)
+        part[row[a:b], member[a:b] - low] = 1
+        both += part @ part.T
+    out = both >= threshold * (sizes[:, None] + sizes[None] - both) - 1e-6
+    np.fill_diagonal(out, False)
+    return out
