@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 #: Anchors in a fingerprint. The likeness of two errs by about 0.06.
 ANCHORS = 64
-#: Ranges of ids with about equally many rows, and rows in each part of a range.
-RANGES, PART_ROWS = 256, 4096
+#: Ranges of ids with about equally many rows, the most parts that each is cut
+#: into, and the rows that a part should have.
+RANGES, MOST_PARTS, PART_ROWS = 256, 256, 4096
 
 
 def _once(value: Column, use) -> Column:
@@ -65,22 +66,23 @@ def pair_with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     ``next_...``; after the last comes the first. ``docs`` needs unique ids.
 
     Rows are sorted within parts of the range of ids. The top row of each part
-    also goes to the part before it, so that no task sees all rows.
+    also goes to the part before it, so that no task sees all rows. There are
+    at most 65,792 parts, so their top ids, of 16 bytes each, are broadcast.
     """
     steps = [i / RANGES for i in range(RANGES + 1)]
     edges, n = docs.select(F.percentile_approx("doc_id", steps, 10_000), F.count("*")).first()
     edges = sorted(set(edges or [0]))
-    parts = 1 + n // (RANGES * PART_ROWS)
+    parts = min(1 + n // (RANGES * PART_ROWS), MOST_PARTS)
     bounds = F.array(*map(F.lit, edges))
     at = F.greatest(F.size(F.filter(bounds, lambda e: e <= F.col("doc_id"))), F.lit(1))
     low, high = F.get(bounds, at - 1), F.coalesce(F.get(bounds, at), F.lit(edges[-1] + 1))
     inside = F.floor((F.col("doc_id").cast("double") - low) * parts / (high.cast("double") - low))
     part = at * parts + F.least(F.greatest(inside, F.lit(0)), F.lit(parts - 1))
     placed = docs.withColumn("part", part.cast("long"))
-    tops = placed.groupBy("part").agg(F.max("doc_id").alias("doc_id"))  # at most RANGES * parts short rows
+    tops = placed.groupBy("part").agg(F.max("doc_id").alias("doc_id"))
     up = Window.orderBy("part")
     tops = tops.select("doc_id", F.coalesce(F.lead("part").over(up), F.min("part").over(Window.partitionBy())).alias("target"))
-    both = placed.join(tops, "doc_id", "left").withColumn("copies", F.explode(F.when(
+    both = placed.join(F.broadcast(tops), "doc_id", "left").withColumn("copies", F.explode(F.when(
         F.col("target").isNull(), F.array(F.struct("part", F.lit(False).alias("guest")))).otherwise(F.array(
             F.struct("part", F.lit(False).alias("guest")), F.struct(F.col("target").alias("part"), F.lit(True).alias("guest"))))))
     order = Window.partitionBy("copies.part").orderBy("copies.guest", F.desc("doc_id"))
