@@ -43,7 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their targets."""
     copies = mix_sources(docs, jobs.repeating_weights(docs)).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("mix_copies"))
-    mixed = docs.join(written(copies), "doc_id").withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
+    # One row per document, so never broadcast.
+    mixed = docs.join(written(copies).hint("merge"), "doc_id").withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
     return mixed.select(docs.columns)
 
 
