@@ -47,14 +47,15 @@ def fit_budget(sizes: list[int], counts: list[int], budget: int) -> list[int]:
     """How many documents of each size to take so that the sizes add up to
     ``budget``, or to the nearest sum below that the search finds.
 
-    First a proportional share of every size, then one more of each, longest
-    first, until at most FIT words are open; these are fitted exactly, by the
-    set of sums that the documents left over can reach.
+    First a proportional share of every size but for one document, so that
+    there is something to choose, then one more of each, longest first, until
+    at most FIT words are open; these are fitted exactly, by the set of sums
+    that the documents left over can reach.
     """
     total = sum(s * c for s, c in zip(sizes, counts))
     if budget <= 0 or total <= 0:
         return [0] * len(sizes)
-    taken = [min(c, c * budget // total) for c in counts]
+    taken = [max(0, min(c, c * budget // total) - 1) for c in counts]
     open_ = budget - sum(s * t for s, t in zip(sizes, taken))
     longest = sorted(range(len(sizes)), key=lambda i: -sizes[i])
     for i in longest:
