@@ -112,6 +112,8 @@ def bronze_to_silver(claims: DataFrame, patients: DataFrame, providers: DataFram
     if materialize:
         tagged = _materialize(tagged, "silver-tagged")
     checks = reference_check(tagged, patients, providers)
+    if materialize:  # one row per batch: once stored, Spark knows its size and broadcasts it
+        checks = _materialize(checks, "silver-checks")
     return Silver(
         tagged=tagged,
         checks=checks,

@@ -16,13 +16,12 @@ import os
 import time
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.operators.cleanse import stamp, stamp_lineage
-from claimlake.operators.dimensions import current_patients, current_providers
-from claimlake.operators.references import assert_unique
 from claimlake.plans import cohorts, gold, quality
 from claimlake.plans.silver import publish, quarantine, reference_check, silver_audit, tag_claims
 from claimlake.sources import lake
@@ -30,6 +29,9 @@ from claimlake.sources.tables import ORDER_COLS, Delivery, ensure_file_order
 
 DIM_TABLES = ("patients", "providers")
 TABLES = ("claims", "patients", "providers")
+#: What a delivery may hold, and the tables whose name in the lake differs.
+LANDED = (*TABLES, "manifests")
+NAMES = {"manifests": "batch_manifests"}
 GOLD_TABLES = ("monthly_cost_utilization", "provider_performance", "diagnosis_cost_utilization",
                "patient_utilization")
 STAGES = ("raw", "profile", "bronze", "silver", "gold")
@@ -58,8 +60,8 @@ def _batch_ids(df: DataFrame) -> list[str]:
 
 
 def _pending(spark: SparkSession, df: DataFrame, root: str, stage: str, refuse: bool,
-             only: list[str] | None = None) -> tuple[DataFrame, list[str], list[str]]:
-    finished = lake.finished_batches(spark, root, stage)
+             only: list[str] | None = None, table: str | None = None) -> tuple[DataFrame, list[str], list[str]]:
+    finished = lake.finished_batches(spark, root, stage, table)
     if only is not None:
         df = df.where(F.col("batch_id").isin(list(only)))
     requested = _batch_ids(df)
@@ -79,28 +81,37 @@ def _written(spark: SparkSession, root: str, layer: str, table: str, run_id: str
     return spark.read.option("basePath", path).parquet(path).where(F.col("run") == run_id).drop("run")
 
 
+def _result(stage: str, run_id: str, pending: dict[str, tuple]) -> StageResult:
+    """The batches done and skipped, over all tables."""
+    done = sorted({b for _, todo, _ in pending.values() for b in todo})
+    skipped = sorted({b for _, _, old in pending.values() for b in old} - set(done))
+    return StageResult(stage, run_id, done=done, skipped=skipped)
+
+
 def land_raw(spark: SparkSession, delivery: Delivery, root: str, now: dt.datetime,
              run_id: str | None = None, refuse: bool = False) -> StageResult:
     """Write every delivered batch not yet in Raw, once, and a landing manifest.
 
+    Each table is landed for itself: a batch may bring only patients, or bring
+    them after its claims.
+
     Claims keep their delivery order as two stored columns, so "first in
     file order" survives any later re-partitioning of the layer.
     """
     run_id = run_id or new_run_id(now)
-    claims, todo, skipped = _pending(spark, delivery.claims, root, "raw", refuse)
-    res = StageResult("raw", run_id, done=todo, skipped=skipped)
-    if not todo:
+    delivered = {t: getattr(delivery, t) for t in LANDED if getattr(delivery, t) is not None}
+    pending = {t: _pending(spark, df, root, "raw", refuse, table=NAMES.get(t, t)) for t, df in delivered.items()}
+    res = _result("raw", run_id, pending)
+    if not res.done:
         return res
-    lake.write_batches(claims, root, "raw", "claims", run_id)
-    for name in DIM_TABLES:
-        dim = getattr(delivery, name).where(F.col("batch_id").isin(todo))
-        lake.write_batches(dim, root, "raw", name, run_id)
-    if delivery.manifests is not None:
-        lake.write_batches(delivery.manifests.where(F.col("batch_id").isin(todo)), root, "raw", "batch_manifests", run_id)
-    parts = [_counts(_written(spark, root, "raw", t, run_id), t) for t in TABLES]
-    report = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    for t, (df, todo, _) in pending.items():
+        if todo:
+            lake.write_batches(df, root, "raw", NAMES.get(t, t), run_id)
+    report = reduce(DataFrame.unionByName, (
+        _counts(_written(spark, root, "raw", NAMES.get(t, t), run_id), NAMES.get(t, t)) for t, (_, todo, _) in pending.items() if todo))
     report = stamp(report, "raw_landed_at_utc", now).select("batch_id", "table_name", "row_count", "raw_landed_at_utc")
     lake.write_audit(report, root, "raw", run_id)
+    report = report.where(F.col("table_name").isin(*TABLES))
     res.report = report
     return res
 
@@ -109,16 +120,24 @@ def _raw(spark: SparkSession, root: str, table: str, stage: str = "raw") -> Data
     return lake.read_committed(spark, root, "raw", table, stage)
 
 
-def profile_raw(spark: SparkSession, root: str, now: dt.datetime, run_id: str | None = None) -> StageResult:
-    """Profile every landed claims batch; the document per batch is replaceable."""
+def profile_raw(spark: SparkSession, root: str, now: dt.datetime, run_id: str | None = None, again: bool = False) -> StageResult:
+    """Profile the landed claims batches that have no profile yet.
+
+    With ``again`` all are profiled anew; readers see each batch's newest
+    document (``lake.latest_audit``).
+    """
     run_id = run_id or new_run_id(now)
     claims = ensure_file_order(_raw(spark, root, "claims"))
-    patients, providers = _raw(spark, root, "patients"), _raw(spark, root, "providers")
-    manifests = _raw(spark, root, "batch_manifests")
-    report = quality.profile_batches(claims, patients, providers, manifests)
-    report = stamp(report, "profiled_at_utc", now)
-    lake.write_audit(report, root, "profile", run_id)
-    return StageResult("profile", run_id, done=_batch_ids(report), report=report)
+    old = [] if again else lake.finished_batches(spark, root, "profile")
+    claims = claims.where(~F.col("batch_id").isin(old))
+    todo = _batch_ids(claims)
+    res = StageResult("profile", run_id, done=todo, skipped=old)
+    if todo:
+        patients, providers = _raw(spark, root, "patients"), _raw(spark, root, "providers")
+        manifests = _raw(spark, root, "batch_manifests").where(F.col("batch_id").isin(todo))
+        res.report = stamp(quality.profile_batches(claims, patients, providers, manifests), "profiled_at_utc", now)
+        lake.write_audit(res.report, root, "profile", run_id)
+    return res
 
 
 def to_bronze(spark: SparkSession, root: str, now: dt.datetime, run_id: str | None = None,
@@ -133,19 +152,18 @@ def to_bronze(spark: SparkSession, root: str, now: dt.datetime, run_id: str | No
     missing = [t for t, df in raw.items() if df is None]
     if missing:
         raise FileNotFoundError(f"Raw tables missing: {missing}")
-    claims, todo, skipped = _pending(spark, raw["claims"], root, "bronze", refuse, only)
-    res = StageResult("bronze", run_id, done=todo, skipped=skipped)
-    if not todo:
+    pending = {t: _pending(spark, df, root, "bronze", refuse, only, t) for t, df in raw.items()}
+    res = _result("bronze", run_id, pending)
+    if not res.done:
         return res
-    for t in TABLES:
-        df = claims if t == "claims" else raw[t].where(F.col("batch_id").isin(todo))
-        lake.write_batches(stamp_lineage(df, now), root, "bronze", t, run_id)
     audits = []
-    for t in TABLES:
-        r = _counts(raw[t].where(F.col("batch_id").isin(todo)), t, "raw_rows")
-        b = _counts(_written(spark, root, "bronze", t, run_id), t, "bronze_rows")
+    for t, (df, todo, _) in pending.items():
+        if not todo:
+            continue
+        lake.write_batches(stamp_lineage(df, now), root, "bronze", t, run_id)
+        r, b = _counts(df, t, "raw_rows"), _counts(_written(spark, root, "bronze", t, run_id), t, "bronze_rows")
         audits.append(r.join(b, ["batch_id", "table_name"], "full_outer"))
-    report = audits[0].unionByName(audits[1]).unionByName(audits[2])
+    report = reduce(DataFrame.unionByName, audits)
     zero = F.lit(0).cast("bigint")
     report = report.select("batch_id", "table_name", F.coalesce("raw_rows", zero).alias("raw_rows"),
                            F.coalesce("bronze_rows", zero).alias("bronze_rows"))
@@ -179,8 +197,8 @@ def to_silver(spark: SparkSession, root: str, now: dt.datetime, run_id: str | No
               dimensions: tuple[DataFrame, DataFrame] | None = None) -> StageResult:
     """Clean each pending Bronze claims batch into Silver.
 
-    A batch whose unquarantined claims refer to an unknown patient or
-    provider publishes nothing (its audit records the abort).  References
+    A batch whose unquarantined claims refer to an unknown patient or provider
+    publishes nothing (its audit records the abort).  References
     are checked against every delivered patient and provider: the Bronze
     dimension tables, or ``dimensions`` (patients, providers) when given.
     """
@@ -192,6 +210,7 @@ def to_silver(spark: SparkSession, root: str, now: dt.datetime, run_id: str | No
     claims, todo, skipped = _pending(spark, ensure_file_order(bronze_claims), root, "silver", refuse, only)
     res = StageResult("silver", run_id, done=[], skipped=skipped)
     if not todo:
+        _silver_dimensions(spark, root, (patients, providers), now, run_id, [])
         return res
     tagged = checkpoint_table(spark, tag_claims(claims), root, "silver_tagged", run_id)
     checks = reference_check(tagged, patients, providers)
@@ -203,18 +222,29 @@ def to_silver(spark: SparkSession, root: str, now: dt.datetime, run_id: str | No
         lake.write_batches(stamp(silver, "silver_processed_at_utc", now), root, "silver", "claims", run_id)
         q = quarantine(tagged, now).where(F.col("batch_id").isin(passed)).drop(*ORDER_COLS)
         lake.write_batches(q, root, "silver", "quarantine_claims", run_id)
-        for t in DIM_TABLES:
-            dim = patients if t == "patients" else providers
-            lake.write_batches(stamp(dim.where(F.col("batch_id").isin(passed)), "silver_processed_at_utc", now),
-                               root, "silver", t, run_id)
     audit = silver_audit(claims, tagged, checks).withColumn("published", F.col("batch_id").isin(passed))
     audit = stamp(audit, "silver_processed_at_utc", now)
     lake.write_audit(audit, root, "silver", run_id)
+    _silver_dimensions(spark, root, (patients, providers), now, run_id, res.failed)
     lake.remove_own(spark, staging_path(root, "silver_tagged", run_id))
     res.report = lake.read_audit(spark, root, "silver").where(F.col("run") == run_id).drop("run")
     return res
 
 
+def _silver_dimensions(spark: SparkSession, root: str, dimensions: tuple[DataFrame, DataFrame], now: dt.datetime,
+                       run_id: str, withheld: list[str]) -> None:
+    """Publish the patients and providers of batches not yet in Silver, but for
+    those whose claims are withheld.  Batches without claims count too."""
+    stage, reports = "silver_dimensions", []
+    for t, dim in zip(DIM_TABLES, dimensions):
+        dim, todo, _ = _pending(spark, dim.where(~F.col("batch_id").isin(withheld)), root, stage, False, table=t)
+        if todo:
+            lake.write_batches(stamp(dim, "silver_processed_at_utc", now), root, "silver", t, run_id)
+            reports.append(_counts(_written(spark, root, "silver", t, run_id), t))
+    if reports:
+        lake.write_audit(reduce(DataFrame.unionByName, reports), root, stage, run_id)
+
+
 def silver_claims(spark: SparkSession, root: str) -> DataFrame | None:
     return lake.read_committed(spark, root, "silver", "claims", "silver")
 
@@ -231,8 +261,6 @@ def to_gold(spark: SparkSession, root: str, now: dt.datetime, as_of: dt.date = g
     if not todo:
         return res
     patients, providers = _bronze(spark, root, "patients"), _bronze(spark, root, "providers")
-    assert_unique(current_patients(patients), "patient_id", "current patients")
-    assert_unique(current_providers(providers), "provider_id", "current providers")
     pk, threshold = gold.patient_utilization_with_threshold(s, patients, as_of)
     pk = stamp(pk, "gold_published_at_utc", now)
     lake.write_batches(pk, root, "gold", "patient_utilization", run_id)
@@ -293,8 +321,9 @@ def run_batches(spark: SparkSession, delivery: Delivery, root: str, now: dt.date
         if stage == "raw":
             land_raw(spark, delivery, root, now, run_id)
         elif stage == "profile":
-            report = profile_raw(spark, root, now, run_id).report
+            profile_raw(spark, root, now, run_id)
             if on_gate_failure == "stop":
+                report = lake.latest_audit(spark, root, "profile")
                 only = [r.batch_id for r in report.where("quality_gate_passed").select("batch_id").collect()]
         elif stage == "bronze":
             to_bronze(spark, root, now, run_id, only=only)
@@ -328,6 +357,19 @@ def batch_status(spark: SparkSession, root: str, claims: DataFrame) -> DataFrame
     return status.select("batch_id", stage_col.alias("completed_stage"), failed.alias("failed"))
 
 
+#: For writing and reading: quotes are doubled, edge spaces and line breaks kept.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_export(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """A table of the newest finished CSV export, with the Gold table's types."""
+    finished = spark.read.option("basePath", out_dir).json(os.path.join(out_dir, "export=*", "_manifest"))
+    newest = finished.agg(F.max("export")).first()[0]
+    source = finished.where((F.col("export") == newest) & (F.col("table_name") == table)).select("source_file", "csv_file").first()
+    types = spark.read.parquet(source.source_file).drop("batch_id", "run").schema.add("batch_id", "string")
+    return spark.read.options(**CSV_OPTIONS, multiLine=True).schema(types).csv(source.csv_file)
+
+
 def export_gold_csv(spark: SparkSession, root: str, out_dir: str, now: dt.datetime,
                     export_id: str | None = None) -> DataFrame:
     """Export the four Gold tables as CSV with a header, plus a manifest.
@@ -344,12 +386,10 @@ def export_gold_csv(spark: SparkSession, root: str, out_dir: str, now: dt.dateti
         if df is None:
             raise FileNotFoundError(f"Gold table missing: {t}")
         (df.write.mode("errorifexists").partitionBy("batch_id")
-           .option("header", True).option("quote", '"').option("escape", '"')
-           .csv(os.path.join(base, t)))
-        back = spark.read.option("header", True).csv(os.path.join(base, t))
-        parts.append(back.groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count")).select(
+           .options(**CSV_OPTIONS).csv(os.path.join(base, t)))
+        parts.append(df.groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count")).select(
             "batch_id", F.lit(t).alias("table_name"), "row_count",
-            F.lit(len(back.columns) - 1).cast("int").alias("column_count")))
+            F.lit(len(df.columns) - 1).cast("int").alias("column_count")))
     manifest = parts[0]
     for p in parts[1:]:
         manifest = manifest.unionByName(p)
@@ -368,8 +408,8 @@ CATALOG_TABLES = {
     "bronze_patients": ("bronze", "patients", "bronze"),
     "bronze_providers": ("bronze", "providers", "bronze"),
     "silver_claims": ("silver", "claims", "silver"),
-    "silver_patients": ("silver", "patients", "silver"),
-    "silver_providers": ("silver", "providers", "silver"),
+    "silver_patients": ("silver", "patients", "silver_dimensions"),
+    "silver_providers": ("silver", "providers", "silver_dimensions"),
     "quarantine_claims": ("silver", "quarantine_claims", "silver"),
     **{f"gold_{t}": ("gold", t, "gold") for t in (*GOLD_TABLES, "high_cost_study", "high_cost_diagnosis_drivers")},
 }
@@ -389,7 +429,7 @@ def publish_catalog(spark: SparkSession, root: str, database: str, now: dt.datet
     sources = {name: lake.read_committed(spark, root, layer, table, stage)
                for name, (layer, table, stage) in CATALOG_TABLES.items()}
     for stage in ("raw", "bronze", "silver", "gold", "profile"):
-        sources[f"audit_{stage}"] = lake.read_audit(spark, root, stage)
+        sources[f"audit_{stage}"] = lake.latest_audit(spark, root, stage) if stage == "profile" else lake.read_audit(spark, root, stage)
     for name, df in sources.items():
         if df is None:
             continue

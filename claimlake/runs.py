@@ -92,6 +92,14 @@ class Context:
         return {"claims": strip_order(self.d.claims), "patients": self.d.patients, "providers": self.d.providers}
 
 
+def _save(spark: SparkSession, job: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write a job's output tables under a new folder of the lake root and read them back."""
+    root = new_run_root(spark, job)
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{root}/{name}")
+    return {name: spark.read.parquet(f"{root}/{name}") for name in tables}
+
+
 # Gold KPI tables ---------------------------------------------------------
 
 def monthly_cost_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,34 +135,15 @@ def approx_high_cost_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_monthly_unique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct patients and providers per month, from HyperLogLog++ sketches.
+    """Distinct patients and providers per month, from theta sketches.
 
-    Small groups are where a sketch's relative error is largest (one hash
-    collision among 18 values is already 5.6%), so groups estimated below
-    1,000 distinct values are recounted exactly; they are small by
-    definition, so the recount is cheap.  Above that the sketch's standard
+    A sketch is exact up to some thousand values; above that its standard
     error is about 0.8%.
     """
-    s = Context(spark, data_dir).silver.claims
-    keys = ["batch_id", "service_year", "service_month"]
-    approx = s.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("claim_count"),
-        F.approx_count_distinct("patient_id", 0.01).alias("_ap"),
-        F.approx_count_distinct("provider_id", 0.01).alias("_av"),
-    )
-    small = approx.where((F.col("_ap") < EXACT_BELOW) | (F.col("_av") < EXACT_BELOW)).select(*keys)
-    cond = [s[k].eqNullSafe(small[k]) for k in keys]
-    exact = s.join(small, cond, "left_semi").groupBy(*keys).agg(
-        F.count_distinct("patient_id").alias("_ep"), F.count_distinct("provider_id").alias("_ev"))
-    j = approx.join(exact, [approx[k].eqNullSafe(exact[k]) for k in keys], "left")
-    return j.select(
-        *[approx[k] for k in keys], "claim_count",
-        F.when(F.col("_ap") < EXACT_BELOW, F.col("_ep")).otherwise(F.col("_ap")).alias("approx_unique_patients"),
-        F.when(F.col("_av") < EXACT_BELOW, F.col("_ev")).otherwise(F.col("_av")).alias("approx_unique_providers"),
-    )
-
-
-EXACT_BELOW = 1000
+    count = lambda c: F.theta_sketch_estimate(F.theta_sketch_agg(c, 14))
+    return Context(spark, data_dir).silver.claims.groupBy("batch_id", "service_year", "service_month").agg(
+        F.count(F.lit(1)).alias("claim_count"), count("patient_id").alias("approx_unique_patients"),
+        count("provider_id").alias("approx_unique_providers"))
 
 
 # Cohort studies ------------------------------------------------------------
@@ -206,7 +195,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Context(spark, data_dir)
-    return quality.profile_batches(c.d.claims, c.d.patients, c.d.providers, c.d.manifests)
+    profile = quality.profile_batches(c.d.claims, c.d.patients, c.d.providers, c.d.manifests)
+    return _save(spark, "profile", {"profile": profile})["profile"]
 
 
 def manifest_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,8 +276,17 @@ def impute_missing_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published Silver claims of every batch that passed its reference check."""
-    return Context(spark, data_dir).silver.claims
+    """Published Silver claims of every batch that passed its reference check.
+
+    Writes them with the quarantined claims, the audit, and the patients and
+    providers of the batches that were not withheld.
+    """
+    c = Context(spark, data_dir)
+    s = c.silver
+    held = s.checks.where("not passed").select("batch_id")
+    dims = {t: df.join(held, "batch_id", "left_anti") for t, df in (("patients", c.d.patients), ("providers", c.d.providers))}
+    published = s.quarantine.join(held, "batch_id", "left_anti")
+    return _save(spark, "silver", {"claims": s.claims, "quarantine_claims": published, "audit": s.audit, **dims})["claims"]
 
 
 def silver_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,8 +296,8 @@ def silver_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def lenient_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver by the lenient rules: earliest-landed copies, no abort."""
     c = Context(spark, data_dir)
-    published, _ = lenient_silver(c.d.claims, c.now)
-    return published
+    published, quarantined = lenient_silver(c.d.claims, c.now)
+    return _save(spark, "lenient-silver", {"claims": published, "quarantine_claims": quarantined})["claims"]
 
 
 # Dimensions ----------------------------------------------------------------
@@ -387,15 +386,28 @@ def clean_claim_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inject_quality_defects(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Planted defect counts per batch over published Silver claims."""
-    _, counts = defects.inject_quality_defects(Context(spark, data_dir).silver.claims, seed)
-    return counts.drop("_clean")
+    """Planted defect counts per batch over published Silver claims.
+
+    Writes the claims with the defects, and the counts as expected figures of a
+    manifest.
+    """
+    c = Context(spark, data_dir)
+    claims, counts = defects.inject_quality_defects(c.silver.claims, seed)
+    counts = materialize(counts, "planted-counts")
+    enough = defects.check_enough_clean(counts)
+    _save(spark, "planted", {"claims": claims, "batch_manifests": defects.stamp_expected(enough, c.now)})
+    return enough
 
 
 # History across batches ----------------------------------------------------
 
 def cumulative_silver_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.merge_current(None, Context(spark, data_dir).silver.claims)
+    """The current claims table after merging every published batch into it."""
+    silver, root = Context(spark, data_dir).silver.claims, new_run_root(spark, "current")
+    batches = [r.batch_id for r in silver.select("batch_id").distinct().collect()]
+    if not history.merge_into_store(spark, root, silver, batches, stages.new_run_id()):
+        return history.merge_current(None, silver)
+    return history.read_current(spark, root)[0]
 
 
 def cumulative_monthly_cost_utilization(spark: SparkSession, data_dir: str) -> DataFrame:

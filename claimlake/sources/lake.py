@@ -69,27 +69,43 @@ def read_audit(spark: SparkSession, root: str, stage: str) -> DataFrame | None:
     return _read(spark, audit_path(root, stage), "json")
 
 
-def finished_batches(spark: SparkSession, root: str, stage: str) -> list[str]:
-    """Batch ids the stage has finished.  Bounded by the number of batches."""
+def _completed(spark: SparkSession, root: str, stage: str, table: str | None = None) -> DataFrame | None:
+    """Audit records that complete a batch: not those of aborted batches, and
+    only those of ``table`` where a stage finishes each table on its own."""
     audit = read_audit(spark, root, stage)
-    if audit is None:
-        return []
-    return sorted(r.batch_id for r in audit.select("batch_id").distinct().collect())
+    if audit is not None and "published" in audit.columns:
+        audit = audit.where("published")
+    if audit is not None and table and "table_name" in audit.columns:
+        audit = audit.where(F.col("table_name") == table)
+    return audit
 
 
-def committed_runs(spark: SparkSession, root: str, stage: str, latest: bool = False) -> DataFrame | None:
-    """(batch_id, run) pairs whose audit record exists: the first run per
-    batch, or with ``latest`` the newest (for replaceable documents)."""
+def latest_audit(spark: SparkSession, root: str, stage: str) -> DataFrame | None:
+    """Each batch's newest audit records, for documents that a rerun replaces."""
     audit = read_audit(spark, root, stage)
     if audit is None:
         return None
-    pick = F.max("run") if latest else F.min("run")
-    return audit.groupBy("batch_id").agg(pick.alias("run"))
+    newest = audit.groupBy("batch_id").agg(F.max("run").alias("run"))
+    return audit.join(newest, ["batch_id", "run"], "left_semi")
+
+
+def finished_batches(spark: SparkSession, root: str, stage: str, table: str | None = None) -> list[str]:
+    """Batch ids the stage has finished.  Bounded by the number of batches."""
+    audit = _completed(spark, root, stage, table)
+    if audit is None:
+        return []
+    return sorted(r.batch_id for r in audit.select("batch_id").distinct().collect())
+
+
+def committed_runs(spark: SparkSession, root: str, stage: str, table: str | None = None) -> DataFrame | None:
+    """(batch_id, run) pairs whose audit record exists: the first per batch."""
+    audit = _completed(spark, root, stage, table)
+    return None if audit is None else audit.groupBy("batch_id").agg(F.min("run").alias("run"))
 
 
 def write_batches(df: DataFrame, root: str, layer: str, table: str, run_id: str) -> None:
     """Append the batches in ``df`` under a new run folder; nothing is replaced."""
-    (df.withColumn("run", F.lit(run_id))
+    (df.withColumn("run", F.lit(run_id)).hint("rebalance", "batch_id")
        .write.mode("append").partitionBy("batch_id", "run").parquet(layer_path(root, layer, table)))
 
 
@@ -107,10 +123,10 @@ def write_audit(df: DataFrame, root: str, stage: str, run_id: str) -> None:
 def read_committed(spark: SparkSession, root: str, layer: str, table: str, stage: str) -> DataFrame | None:
     """A layer table restricted to batches its stage has committed."""
     data = _read(spark, layer_path(root, layer, table))
-    runs = committed_runs(spark, root, stage)
+    runs = committed_runs(spark, root, stage, table)
     if data is None or runs is None:
         return None
-    return data.join(F.broadcast(runs), ["batch_id", "run"], "left_semi").drop("run")
+    return data.join(runs, ["batch_id", "run"], "left_semi").drop("run")
 
 
 def read_batch(spark: SparkSession, root: str, layer: str, table: str, stage: str, batch_id: str) -> DataFrame:

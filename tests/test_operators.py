@@ -43,7 +43,7 @@ def test_exact_percentile_matches_brute_force(spark, seed):
         assert got[g] == pytest.approx(brute_percentile(vals, 0.9), rel=1e-12, abs=1e-12)
 
 
-def test_exact_percentile_falls_back_when_bracket_misses(spark):
+def test_exact_percentile_with_a_coarse_sketch(spark):
     # accuracy 1 makes the sketch useless; the result must stay exact
     vals = [float(x) for x in np.random.default_rng(0).integers(0, 1000, 500)]
     df = spark.createDataFrame([("x", v) for v in vals], "g string, v double")
@@ -51,6 +51,12 @@ def test_exact_percentile_falls_back_when_bracket_misses(spark):
     assert got == pytest.approx(brute_percentile(vals, 0.9))
 
 
+def test_exact_percentile_of_mostly_tied_values(spark):
+    df = spark.createDataFrame([("a", 7.0)] * 950 + [("a", float(i)) for i in range(8, 58)], "g string, v double")
+    r = exact_percentile(df, "g", "v", "0.95").first()
+    assert (r.n, round(r.percentile, 6)) == (1000, 7.05)
+
+
 def test_ratio_half_up_ties(spark):
     df = spark.createDataFrame([(Decimal("1.00"), Decimal("8.00")), (Decimal("-1.00"), Decimal("8.00")),
                                 (Decimal("2.00"), Decimal("3.00")), (Decimal("1.00"), Decimal("0.00"))],

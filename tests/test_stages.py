@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from claimlake.plans import gold, stages
 from claimlake.plans.silver import bronze_to_silver
 from claimlake.sources import lake
-from claimlake.sources.tables import load_delivery
+from claimlake.sources.schemas import BATCH_MANIFESTS
+from claimlake.sources.tables import Delivery, load_delivery
+from tests.fixtures import claim, patient, provider, write_delivery
 
 NOW = dt.datetime(2025, 1, 1)
 
@@ -50,8 +52,10 @@ def test_rerun_doubles_nothing_and_refuses_on_request(spark, delivery, full_run)
     before = stages.silver_claims(spark, root).count()
     stages.run_batches(spark, delivery, root, NOW)
     assert stages.silver_claims(spark, root).count() == before
-    assert lake.read_audit(spark, root, "silver").select("batch_id").distinct().count() == \
-        lake.read_audit(spark, root, "silver").count()
+    published = lake.read_audit(spark, root, "silver").where("published")
+    assert published.select("batch_id").distinct().count() == published.count()
+    profiles = lake.read_audit(spark, root, "profile")
+    assert profiles.select("batch_id").distinct().count() == profiles.count()
     with pytest.raises(lake.BatchExistsError):
         stages.land_raw(spark, delivery, root, NOW, refuse=True)
 
@@ -62,12 +66,9 @@ def test_csv_export_round_trip(spark, full_run, tmp_path):
     cols = {r.table_name: r.column_count for r in manifest.select("table_name", "column_count").distinct().collect()}
     assert cols == {"monthly_cost_utilization": 13, "provider_performance": 11, "diagnosis_cost_utilization": 8,
                     "patient_utilization": 13}
-    import glob
-    path = glob.glob(f"{tmp_path}/export=*/provider_performance")[0]
-    g = stages.gold_table(spark, root, "provider_performance")
-    back = spark.read.option("header", True).option("escape", '"').schema(
-        g.drop("batch_id").schema.add("batch_id", "string")).csv(path)
-    assert same(back.select(*g.columns), g)
+    for table in stages.GOLD_TABLES:
+        g = stages.gold_table(spark, root, table)
+        assert same(stages.read_export(spark, str(tmp_path), table).select(*g.columns), g), table
 
 
 def test_resume_equals_full_run(spark, delivery, full_run, tmp_path):
@@ -98,3 +99,25 @@ def test_gate_failure_can_stop_batches(spark, delivery, tmp_path):
               stages.run_batches(spark, delivery, str(tmp_path), NOW, on_gate_failure="stop").collect()}
     gate = {r.batch_id: r.quality_gate_passed for r in lake.read_audit(spark, str(tmp_path), "profile").collect()}
     assert all((status[b] == "profile") != ok for b, ok in gate.items())
+
+
+def test_late_patients_release_a_withheld_batch(spark, tmp_path):
+    """A later batch that brings only patients is landed, and the claims that
+    waited for them are published, once each."""
+    claims = [claim("C1", "PT1", "PR1", "professional", "2024-01-10", description=' a "b"\nc ')]
+    first = write_delivery(spark, str(tmp_path / "a"), claims, [patient("PT2")], [provider("PR1")])
+    manifests = spark.createDataFrame([("20240401_f000", NOW, "f000", 1, 1, 1, 0, 0, 0, 0)], BATCH_MANIFESTS)
+    first.manifests = manifests
+    root = str(tmp_path / "lake")
+    assert [tuple(r) for r in stages.run_batches(spark, first, root, NOW).collect()] == [("20240401_f000", "bronze", True)]
+    late = spark.createDataFrame([patient("PT1", batch="20240501_f000")], first.patients.schema)
+    second = Delivery(first.claims, first.patients.unionByName(late), first.providers, manifests)
+    assert [tuple(r) for r in stages.run_batches(spark, second, root, NOW).collect()] == [("20240401_f000", "gold", False)]
+    assert [r.claim_id for r in stages.silver_claims(spark, root).collect()] == ["C1"]
+    patients = lake.read_committed(spark, root, "silver", "patients", "silver_dimensions")
+    assert sorted(r.patient_id for r in patients.collect()) == ["PT1", "PT2"]
+    audit = lake.read_audit(spark, root, "gold").first()
+    assert (audit.input_silver_claim_rows, audit.patient_kpi_rows, audit.total_paid_amount) == (1, 1, 50.0)
+    stages.export_gold_csv(spark, root, str(tmp_path / "csv"), NOW)
+    diagnosis = stages.read_export(spark, str(tmp_path / "csv"), "diagnosis_cost_utilization").first()
+    assert diagnosis.diagnosis_description == stages.gold_table(spark, root, "diagnosis_cost_utilization").first().diagnosis_description
