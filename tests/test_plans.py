@@ -24,11 +24,25 @@ def test_plan_shape(spark, small_dir, name):
 
 
 def test_dimension_filters_reach_the_scan(spark, small_dir):
-    df = runs.monthly_cost_utilization(spark, small_dir)
-    text = df._jdf.queryExecution().executedPlan().toString()
+    from claimlake.plans.silver import bronze_to_silver
+    from claimlake.sources.tables import load_delivery
+    d = load_delivery(spark, small_dir)
+    text = plan_text(bronze_to_silver(d.claims, d.patients, d.providers).checks)
     assert "PushedFilters: [IsNotNull(patient_id)]" in text or "IsNotNull(patient_id)" in text
 
 
+def test_claims_are_not_shuffled_by_batch(spark, small_dir):
+    """A few large batches would hold all rows.  The low limit stands for claims
+    far above the usual one; per-batch tables stay below it."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        text = plan_text(runs.monthly_cost_utilization(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not re.search(r"hashpartitioning\(batch_id#\d+, \d+\)", text)
+
+
 def test_dedup_limits_each_key_before_the_shuffle(spark, small_dir):
     from claimlake.operators.dedup import keep_first
     from claimlake.sources.tables import load_delivery
