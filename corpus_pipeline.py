@@ -36,12 +36,17 @@ def drop_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep of each class of near copies the document with the smallest id."""
-    return _without(docs, join_near_duplicates(docs).where("doc_id <> class_id"))
+    """Keep of each class of near copies the document with the smallest id, and
+    of repeated rows one."""
+    classes = join_near_duplicates(docs)
+    repeated = written(classes.where("doc_id = class_id and n_links > 0").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    single = docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return _without(docs, classes.where("doc_id <> class_id").select("doc_id").unionAll(repeated)).unionAll(single)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their targets."""
+    """Repeat or leave out documents so that the sources meet their targets.
+    The mix names documents by id, so rows without one are left out."""
     copies = mix_sources(docs, jobs.repeating_weights(docs)).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("mix_copies"))
     # One row per document, so never broadcast.
     mixed = docs.join(written(copies).hint("merge"), "doc_id").withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))

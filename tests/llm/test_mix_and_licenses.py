@@ -70,3 +70,9 @@ def test_stages_hand_on_documents(spark):
     mixed = corpus_pipeline.mix(spark, single, "")
     assert mixed.columns == table.columns
     assert corpus_pipeline.encode(spark, mixed, "").count() == mixed.count() > 60
+
+
+def test_one_of_repeated_rows_stays(spark):
+    copies = [(5, sentence(1)), (5, sentence(1)), (7, sentence(1)), (8, sentence(2)), (9, None), (9, None)]
+    single = corpus_pipeline.drop_near_duplicates(spark, docs(spark, copies), "")
+    assert sorted(r.doc_id for r in single.collect()) == [5, 8, 9, 9]
