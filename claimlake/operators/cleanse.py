@@ -25,13 +25,13 @@ IMPUTED = "_imputed"
 
 
 def coerce_amounts(df: DataFrame, amounts=AMOUNTS) -> DataFrame:
-    """NaN to NULL and exact cents (half-up) for each amount column."""
-    return df.withColumns({c: to_money(c) for c in amounts})
+    """NaN to NULL and exact cents (half-up) for each amount column that ``df`` has."""
+    return df.withColumns({c: to_money(c) for c in amounts if c in df.columns})
 
 
 def normalize_codes(df: DataFrame, cols=TEXT_CODES) -> DataFrame:
-    """Strip white space of any kind and lower-case the coded text columns."""
-    return df.withColumns({c: normalize_lower(c) for c in cols})
+    """Strip white space of any kind and lower-case the coded text columns that ``df`` has."""
+    return df.withColumns({c: normalize_lower(c) for c in cols if c in df.columns})
 
 
 def coerce_and_normalize(df: DataFrame) -> DataFrame:
@@ -49,13 +49,10 @@ def tag_quarantine(df: DataFrame, rules: list[Rule] | None = None, sep: str = ";
 
 
 def impute_diagnosis(df: DataFrame) -> DataFrame:
-    """A NULL or blank code becomes UNKNOWN and overwrites the description."""
+    """A NULL or blank code becomes UNKNOWN and overwrites the description, if ``df`` has one."""
     missing = missing_diagnosis(blank=True).flag()
-    return df.withColumns({
-        IMPUTED: missing,
-        "diagnosis_code": F.when(missing, F.lit(UNKNOWN_CODE)).otherwise(F.col("diagnosis_code")),
-        "diagnosis_description": F.when(missing, F.lit(UNKNOWN_DESCRIPTION)).otherwise(F.col("diagnosis_description")),
-    })
+    known = {"diagnosis_code": UNKNOWN_CODE, "diagnosis_description": UNKNOWN_DESCRIPTION}
+    return df.withColumns({IMPUTED: missing} | {c: F.when(missing, v).otherwise(F.col(c)) for c, v in known.items() if c in df.columns})
 
 
 def fill_missing_diagnosis(df: DataFrame) -> DataFrame:

@@ -213,7 +213,8 @@ def to_silver(spark: SparkSession, root: str, now: dt.datetime, run_id: str | No
         _silver_dimensions(spark, root, (patients, providers), now, run_id, [])
         return res
     tagged = checkpoint_table(spark, tag_claims(claims), root, "silver_tagged", run_id)
-    checks = reference_check(tagged, patients, providers)
+    # One row per batch: once stored, Spark knows its size and broadcasts it.
+    checks = checkpoint_table(spark, reference_check(tagged, patients, providers), root, "silver_checks", run_id)
     status = {r.batch_id: r.passed for r in checks.select("batch_id", "passed").collect()}
     passed = [b for b, ok in status.items() if ok]
     res.done, res.failed = sorted(passed), sorted(b for b, ok in status.items() if not ok)
@@ -226,7 +227,8 @@ def to_silver(spark: SparkSession, root: str, now: dt.datetime, run_id: str | No
     audit = stamp(audit, "silver_processed_at_utc", now)
     lake.write_audit(audit, root, "silver", run_id)
     _silver_dimensions(spark, root, (patients, providers), now, run_id, res.failed)
-    lake.remove_own(spark, staging_path(root, "silver_tagged", run_id))
+    for name in ("silver_tagged", "silver_checks"):
+        lake.remove_own(spark, staging_path(root, name, run_id))
     res.report = lake.read_audit(spark, root, "silver").where(F.col("run") == run_id).drop("run")
     return res
 

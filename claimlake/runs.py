@@ -9,6 +9,7 @@ These are the entry points a scheduler or notebook calls; the logic lives in
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,9 @@ from claimlake.operators.references import orphan_rows
 from claimlake.operators.sampling import sample_exact
 from claimlake.plans import cohorts, gold, history, quality, reports, stages
 from claimlake.plans.silver import bronze_to_silver as _bronze_to_silver
-from claimlake.plans.silver import impute_counts, lenient_silver
+from claimlake.plans.silver import impute_counts, lenient_silver, reference_check, tag_claims
 from claimlake.session import checkpoint_dir, materialize, new_run_root
-from claimlake.sources.tables import Delivery, load_delivery, strip_order
+from claimlake.sources.tables import ORDER_COLS, Delivery, load_delivery, strip_order
 from claimlake.streaming import jobs
 
 AS_OF = dt.date(2025, 1, 1)
@@ -38,16 +39,29 @@ NOW = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 CLAIM_VIEW_COLS = ["claim_id", "batch_id", "patient_id", "provider_id", "claim_type", "service_date",
                    "diagnosis_code", "billed_amount", "paid_amount", "claim_status"]
 
+#: What the KPI tables and reports read of a claim. Other columns are left out
+#: before the deduplication, so that they are neither shuffled nor stored.
+KPI_COLUMNS = ("batch_id", "claim_id", "patient_id", "provider_id", "claim_type", "claim_status", "service_date", "admission_date",
+               "discharge_date", "diagnosis_code", "billed_amount", "allowed_amount", "paid_amount")
+DIAGNOSIS_COLUMNS = (*KPI_COLUMNS, "diagnosis_description")
+#: What decides whether a claim is valid and whom it refers to.
+REFERENCE_COLUMNS = ("batch_id", "claim_id", "patient_id", "provider_id", "paid_amount", "service_date", "discharge_date")
+
 
 class Context:
-    """The delivered tables of one folder and the plans derived from them."""
+    """The delivered tables of one folder and the plans derived from them.
+
+    Silver holds the claims' ``columns`` only; None stands for all.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, now: dt.datetime = NOW, as_of: dt.date = AS_OF):
+    def __init__(self, spark: SparkSession, data_dir: str, columns: Sequence[str] | None = KPI_COLUMNS,
+                 now: dt.datetime = NOW, as_of: dt.date = AS_OF):
         # The feed's *_utc columns are UTC instants; dates taken from them
         # (such as a landing date) are UTC dates whatever the caller's zone.
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.data_dir = data_dir
+        self.columns = columns
         self.now = now
         self.as_of = as_of
         self.d: Delivery = load_delivery(spark, data_dir)
@@ -58,7 +72,8 @@ class Context:
     def silver(self):
         if self._silver is None:
             checkpoint_dir(self.spark)
-            self._silver = _bronze_to_silver(self.d.claims, self.d.patients, self.d.providers, self.now,
+            claims = self.d.claims.select(*self.columns, *ORDER_COLS) if self.columns else self.d.claims
+            self._silver = _bronze_to_silver(claims, self.d.patients, self.d.providers, self.now,
                                              materialize=True)
         return self._silver
 
@@ -112,7 +127,7 @@ def provider_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diagnosis_cost_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Context(spark, data_dir).diagnosis()
+    return Context(spark, data_dir, DIAGNOSIS_COLUMNS).diagnosis()
 
 
 def patient_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,18 +169,18 @@ def high_cost_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_cost_cohort_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = Context(spark, data_dir)
+    c = Context(spark, data_dir, DIAGNOSIS_COLUMNS)
     return cohorts.cohort_claims(c.silver.claims, c.patient()).select(
         "batch_id", "claim_id", "patient_id", "diagnosis_code", "diagnosis_description", "paid_amount", "claim_type")
 
 
 def high_cost_diagnosis_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = Context(spark, data_dir)
+    c = Context(spark, data_dir, DIAGNOSIS_COLUMNS)
     return cohorts.high_cost_diagnosis_drivers(cohorts.cohort_claims(c.silver.claims, c.patient()), c.now)
 
 
 def gold_verification(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = Context(spark, data_dir)
+    c = Context(spark, data_dir, DIAGNOSIS_COLUMNS)
     patient, thr = c.patient_and_threshold()
     return cohorts.gold_verification(c.silver.claims, c.monthly(), c.provider(), c.diagnosis(), patient, thr)
 
@@ -229,7 +244,9 @@ def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reference_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Context(spark, data_dir).silver.checks.select(
+    c = Context(spark, data_dir)
+    tagged = materialize(tag_claims(c.d.claims.select(*REFERENCE_COLUMNS, *ORDER_COLS)), "referring-claims")
+    return reference_check(tagged, c.d.patients, c.d.providers).select(
         "batch_id", "unknown_patient_count", "unknown_provider_count", "passed")
 
 
@@ -281,7 +298,7 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes them with the quarantined claims, the audit, and the patients and
     providers of the batches that were not withheld.
     """
-    c = Context(spark, data_dir)
+    c = Context(spark, data_dir, columns=None)
     s = c.silver
     held = s.checks.where("not passed").select("batch_id")
     dims = {t: df.join(held, "batch_id", "left_anti") for t, df in (("patients", c.d.patients), ("providers", c.d.providers))}
@@ -350,11 +367,11 @@ def top_providers(spark: SparkSession, data_dir: str, specialty: str = reports.A
 
 
 def top_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_diagnoses(Context(spark, data_dir).diagnosis())
+    return reports.top_diagnoses(Context(spark, data_dir, DIAGNOSIS_COLUMNS).diagnosis())
 
 
 def highest_cost_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.highest_cost_diagnosis(Context(spark, data_dir).diagnosis())
+    return reports.highest_cost_diagnosis(Context(spark, data_dir, DIAGNOSIS_COLUMNS).diagnosis())
 
 
 def top_high_cost_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,7 +408,7 @@ def inject_quality_defects(spark: SparkSession, data_dir: str, seed: int = 42) -
     Writes the claims with the defects, and the counts as expected figures of a
     manifest.
     """
-    c = Context(spark, data_dir)
+    c = Context(spark, data_dir, columns=None)
     claims, counts = defects.inject_quality_defects(c.silver.claims, seed)
     counts = materialize(counts, "planted-counts")
     enough = defects.check_enough_clean(counts)

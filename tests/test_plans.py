@@ -43,6 +43,13 @@ def test_claims_are_not_shuffled_by_batch(spark, small_dir):
     assert not re.search(r"hashpartitioning\(batch_id#\d+, \d+\)", text)
 
 
+def test_kpi_queries_leave_unused_columns_in_the_scan(spark, small_dir):
+    """The deduplication shuffles and stores no column that a KPI does not read."""
+    stored = runs.Context(spark, small_dir).silver.tagged.columns
+    assert not {"payer", "procedure_code", "place_of_service", "diagnosis_description"} & set(stored)
+    assert "payer" in runs.bronze_to_silver(spark, small_dir).columns
+
+
 def test_dedup_limits_each_key_before_the_shuffle(spark, small_dir):
     from claimlake.operators.dedup import keep_first
     from claimlake.sources.tables import load_delivery
