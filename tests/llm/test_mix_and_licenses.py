@@ -1,6 +1,7 @@
 """Source mix, licence scan and the pipeline's stages on made-up documents."""
 
 import random
+import textwrap
 from collections import Counter
 
 import pytest
@@ -59,6 +60,20 @@ def test_licences_in_paragraphs(spark):
     assert scan_licenses(docs(spark, [])).count() == 0
 
 
+def test_licences_wrapped_over_lines(spark):
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+           "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions "
+           "are met:")
+    texts = [textwrap.fill(gpl, 72), textwrap.fill(bsd, 76), f"{sentence(1)}\n{textwrap.indent(textwrap.fill(gpl, 40), ' * ')}\n{sentence(2)}",
+             f"All rights reserved.\n\n{textwrap.fill(bsd, 60)}", "Licensed under the MIT License\nLicensed under CC BY 4.0"]
+    texts += [sentence(i) for i in range(10, 200)]
+    got = {r.doc_id: r for r in scan_licenses(docs(spark, texts)).collect()}
+    assert [got[i].licenses for i in range(5)] == [["GPL"], ["BSD"], ["GPL"], ["All-Rights-Reserved", "BSD"], ["CC-BY", "MIT"]]
+    assert [(n.family, n.likeness) for n in got[0].notices] == [("GPL", 1.0)]
+    assert not any(got[i].licenses for i in range(5, len(texts)))
+
+
 def test_stages_hand_on_documents(spark):
     good = [sentence(i, 120) for i in range(60)]
     table = docs(spark, [*good, good[0], " ".join(["SHOUT!!"] * 90), None])
