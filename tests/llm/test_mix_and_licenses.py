@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from claimlake.llm.jobs import repeating_weights
-from claimlake.llm.license_scan import scan_licenses
+from claimlake.llm.license_scan import sample, scan_licenses
 from claimlake.llm.source_mix import fit_budget, mix_sources
 from tests.llm.texts import ODD, docs, sentence
 
@@ -74,6 +74,13 @@ def test_licences_wrapped_over_lines(spark):
     assert not any(got[i].licenses for i in range(5, len(texts)))
 
 
+def test_sample_keeps_its_size_among_like_paragraphs(spark):
+    like = spark.range(200_000).selectExpr("id div 10 doc_id", "cast(id % 10 as int) paragraph", "0 part", "array('of the') grams")
+    for table in like, like.where("doc_id < 2000"):
+        kept_back = [r.kept_back for r in sample(table, 4000).collect()]
+        assert 3700 < len(kept_back) < 4300 and 300 < sum(kept_back) < 500
+
+
 def test_stages_hand_on_documents(spark):
     good = [sentence(i, 120) for i in range(60)]
     table = docs(spark, [*good, good[0], " ".join(["SHOUT!!"] * 90), None])
