@@ -20,24 +20,28 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: Elements that never hold article text.
-UNWANTED = {"aside", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object", "script", "select", "style",
+UNWANTED = {"aside", "button", "canvas", "dialog", "footer", "head", "iframe", "menu", "nav", "noscript", "object", "script", "select", "style",
             "svg", "template", "textarea"}
-#: Words in a class or id that mark such parts.
+#: Words in a class or id that mark such parts, unless the part is a wrapper of the article.
 UNWANTED_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
                   "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
                   "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Those that may hold more text than the article.
+REPLIES = {"comment", "comments", "disqus"}
 MAIN = {"article", "main"}
 #: Elements whose end tags are often left out before the next of their kind.
 ROWS = {"li", "dt", "dd", "tr", "td", "th", "option"}
 
 
 class Element:
-    __slots__ = ("tag", "parent", "unwanted", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "unwanted", "named", "doubtful", "size", "points", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: Element | None, unwanted: bool):
-        self.tag, self.parent, self.unwanted = tag, parent, unwanted
+    def __init__(self, tag: str, parent: Element | None, unwanted: bool, named: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.unwanted, self.named = tag, parent, unwanted, named
+        #: Left out unless it turns out to hold the article.
+        self.doubtful = bool(named or tag == "form") and tag not in (*MAIN, "html", "body")
         self.points = 0.0
-        self.chars = self.link_chars = 0
+        self.size = self.chars = self.link_chars = 0
 
     def around(self) -> Iterator[Element]:
         """The element itself and all that hold it, from the inside out."""
@@ -56,7 +60,7 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.at = Element("", None, False)
-        self.blocks: list[tuple[str, Element]] = []
+        self.blocks: list[tuple[str, int, Element]] = []
         self.text: list[str] = []
         self.linked = 0
         self.feed(html)
@@ -66,16 +70,41 @@ class Page(HTMLParser):
     def end_block(self) -> None:
         text, linked = " ".join("".join(self.text).split()), self.linked
         self.text, self.linked = [], 0
-        holder = next(x for x in self.at.around() if x.tag not in INLINE)
-        if not text or holder.unwanted:
-            return
-        self.blocks.append((text, holder))
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
-        for depth, x in enumerate(holder.around()):
-            x.chars += len(text)
-            x.link_chars += min(linked, len(text))
-            if depth < 3:
-                x.points += points / (1, 1, 2)[depth]
+        holder = next(x for x in self.at.around() if x.tag not in INLINE or x.doubtful)
+        if text and not holder.unwanted:
+            self.blocks.append((text, min(linked, len(text)), holder))
+
+    def wanted(self) -> list[tuple[str, Element]]:
+        """The blocks outside unwanted parts, after passing on their points.
+
+        A form or a part with an unwanted name stays if it holds the main
+        element, the largest article or, on pages without these, most of the
+        text. Comments stay only if no text stands outside such parts.
+        """
+        everything = free = 0
+        for text, linked, holder in self.blocks:
+            around = list(holder.around())
+            for x in around:
+                x.size += len(text) - linked
+            everything += len(text) - linked
+            free += 0 if any(x.doubtful for x in around) else len(text) - linked
+        elements = dict.fromkeys(x for _, _, holder in self.blocks for x in holder.around())
+        leads = [x for x in elements if x.tag in MAIN and not x.named and (x.tag == "main" or 2 * x.size > free)]
+        lead = max(leads, key=lambda x: (x.tag == "main", x.size), default=None)
+        spared = set(lead.around()) if lead else {
+            x for x in elements if 2 * x.size > everything and (not free or REPLIES.isdisjoint(x.named))}
+        blocks = []
+        for text, linked, holder in self.blocks:
+            if any(x.doubtful and x not in spared for x in holder.around()):
+                continue
+            blocks.append((text, holder))
+            points = 1 + text.count(",") + min(len(text) / 100, 3)
+            for depth, x in enumerate(holder.around()):
+                x.chars += len(text)
+                x.link_chars += linked
+                if depth < 3:
+                    x.points += points / (1, 1, 2)[depth]
+        return blocks
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -90,20 +119,21 @@ class Page(HTMLParser):
             return
         names = re.split(r"[\s_-]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
         in_main = any(x.tag in MAIN for x in self.at.around())
-        unwanted = self.at.unwanted or tag in UNWANTED or tag == "header" and not in_main or (
-            tag not in MAIN and tag not in ("html", "body") and not UNWANTED_NAMES.isdisjoint(names))
-        if unwanted and not self.at.unwanted:
+        unwanted = self.at.unwanted or tag in UNWANTED or tag == "header" and not in_main
+        new = Element(tag, self.at, unwanted, frozenset(UNWANTED_NAMES.intersection(names)))
+        if new.doubtful or unwanted and not self.at.unwanted:
             self.end_block()
-        self.at = Element(tag, self.at, unwanted)
+        self.at = new
 
     def leave(self, tag: str) -> None:
         self.at = next(x for x in self.at.around() if x.tag == tag).parent
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
+        closed = next((x for x in self.at.around() if x.tag == tag), None) if tag else None
+        if tag not in INLINE or closed and closed.doubtful:
             self.end_block()
-        if tag and any(x.tag == tag for x in self.at.around()):
-            self.leave(tag)
+        if closed:
+            self.at = closed.parent
 
     def handle_data(self, data: str) -> None:
         if not self.at.unwanted:
@@ -118,7 +148,7 @@ def main_text(html: str | None) -> str:
     Character references are decoded and white space inside a block becomes
     one blank. NULL, an empty page and a page without text give an empty text.
     """
-    blocks = Page(html or "").blocks
+    blocks = Page(html or "").wanted()
     if not blocks:
         return ""
     holders = dict.fromkeys(x for _, holder in blocks for x in holder.around())

@@ -19,6 +19,12 @@ LONG = "One, two and three words of a story, told at some length. " * 4
     ("<nav><a href=x>Home</a></nav><article><h1>A&amp;B</h1><p>x <b>y</b>\n z<br>w<p>last</article><footer>f</footer>", "A&B\n\nx y z w\n\nlast"),
     (f"<div class=menu>m</div><div><p>{LONG}</p><p>Short.</p></div><div id='comments'><p>{LONG}</p></div><aside>s</aside>", f"{LONG.strip()}\n\nShort."),
     (f"<header>h</header><div><ul><li><a>{LONG}</a><li><a>b</a></ul></div><section><p>{LONG}</p></section><script>var t='</p>'</script>", LONG.strip()),
+    (f"<div class='content-sidebar-wrap'><main><p>{LONG}</p></main><div class=sidebar>s</div></div>", LONG.strip()),
+    (f"<div class='page has-sidebar'><div><p>{LONG}</p></div><div class=sidebar><p>s</p></div></div>", LONG.strip()),
+    (f"<form action=x><article><p>{LONG}</p></article><form><label>Search</label></form></form>", LONG.strip()),
+    (f"<div><p>{LONG}</p></div><div class=comments><article class=comment><p>{LONG}</p></article></div>", LONG.strip()),
+    (f"<div><p>{LONG}</p></div><div class=comments><p>{LONG * 9}</p></div>", LONG.strip()),
+    (f"<article><p>a <span class=ad>buy</span> b</p><p>{LONG}</p></article>", f"a\n\nb\n\n{LONG.strip()}"),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
