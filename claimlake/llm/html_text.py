@@ -1,8 +1,8 @@
 """Main text of web pages, found by scoring the page's tree.
 
 Each paragraph passes points for its length and commas to the elements around
-it; links take points away. The best container and its siblings with similar
-scores hold the article.
+it; links take points away. The best container and its siblings that are not
+mostly links hold the article.
 """
 
 from __future__ import annotations
@@ -156,7 +156,9 @@ def main_text(html: str | None) -> str:
     if article := next((x for x in best.around() if x.tag in MAIN), None):
         kept = {article}
     else:
-        kept = {best} | {x for x in holders if x.parent and x.parent is best.parent and (x.tag == "p" or x.score() >= best.score() / 5)}
+        while best.parent and best.parent.chars == best.chars:  # wrappers without text of their own
+            best = best.parent
+        kept = {best} | {x for x in holders if x.parent and x.parent is best.parent and 2 * x.link_chars <= x.chars}
     return "\n\n".join(text for text, holder in blocks if not kept.isdisjoint(holder.around()))
 
 

@@ -25,6 +25,9 @@ LONG = "One, two and three words of a story, told at some length. " * 4
     (f"<div><p>{LONG}</p></div><div class=comments><article class=comment><p>{LONG}</p></article></div>", LONG.strip()),
     (f"<div><p>{LONG}</p></div><div class=comments><p>{LONG * 9}</p></div>", LONG.strip()),
     (f"<article><p>a <span class=ad>buy</span> b</p><p>{LONG}</p></article>", f"a\n\nb\n\n{LONG.strip()}"),
+    (f"<div><h1>Title</h1><div class=body><p>{LONG * 9}</p></div><h2>More</h2><section>Short.</section><ul><li><a>x</a></ul></div>",
+     f"Title\n\n{(LONG * 9).strip()}\n\nMore\n\nShort."),
+    (f"<div><h1>Title</h1><div><div>{LONG}</div></div></div>", f"Title\n\n{LONG.strip()}"),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
