@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 
 #: Anchors in a fingerprint. The likeness of two errs by about 0.06.
 ANCHORS = 64
+#: Characters that count as words of their own: those of scripts written without
+#: blanks, and those of very long words.
+SINGLE = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+LONG_WORD = r"[^\x20\x09-\x0D]{41}"
+IN_LONG_WORD = r"[^\x20\x09-\x0D](?=[^\x20\x09-\x0D]{40})|(?<=[^\x20\x09-\x0D]{40})[^\x20\x09-\x0D]"
 #: Ranges of ids with about equally many rows, the most parts that each is cut
 #: into, and the rows that a part should have.
 RANGES, MOST_PARTS, PART_ROWS = 256, 256, 4096
@@ -26,13 +31,15 @@ def _once(value: Column, use) -> Column:
 
 def anchors(text: Column) -> Column:
     """The closed syncmers of a text: array of (hash, word), where ``word`` is
-    the place of the run's middle word. The text's two ends count as words."""
-    words = F.concat(F.array(F.lit("")), F.split(text, r"[\x20\x09-\x0D]+"), F.array(F.lit("")))
+    the place of the run's middle word. The text's two ends count as words. A
+    text with a word has at least one."""
+    spaced = F.when(text.rlike(f"{SINGLE}|{LONG_WORD}"), F.regexp_replace(text, f"{SINGLE}|{IN_LONG_WORD}", " $0 ")).otherwise(text)
+    words = F.concat(F.array(F.lit("")), F.split(spaced, r"[\x20\x09-\x0D]+"), F.array(F.lit("")))
 
     def choose(h: Column) -> Column:
         def at(i: Column) -> Column:
             a, b, c = F.get(h, i - 1), F.get(h, i), F.get(h, i + 1)
-            return F.when(b >= F.least(a, c), F.struct(F.shiftrightunsigned(F.xxhash64(a, b, c), 33).cast("int").alias("hash"), i.alias("word")))
+            return F.when((b >= F.least(a, c)) | (F.size(h) == 3), F.struct(F.shiftrightunsigned(F.xxhash64(a, b, c), 33).cast("int").alias("hash"), i.alias("word")))
 
         return F.filter(F.transform(F.sequence(F.lit(1), F.size(h) - 2), at), lambda x: x.isNotNull())
 

@@ -1,6 +1,7 @@
 """Tokens against the tokenizer on the whole text; fingerprints of edited texts."""
 
 import os
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -57,6 +58,20 @@ def test_likeness_of_equal_edited_and_other_texts(spark):
     assert 0.3 < edited < 0.7
 
 
+def test_likeness_without_blanks_and_of_single_words(spark):
+    # Made-up runs of Chinese and Thai characters and of letters, without meaning.
+    def run(seed, first, count, n=900):
+        return "".join(chr(first + x) for x in random.Random(seed).choices(range(count), k=n))
+
+    scripts = [(0x4E00, 3000), (0x0E01, 40), (0x61, 26)]
+    pairs = [(run(1, *s), run(1, *s)[:600] + run(2, *s, 300)) for s in scripts] + [(run(1, *s), run(3, *s)) for s in scripts]
+    words = [(f"a{i}", f"b{i}") for i in range(50)]
+    table = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs + words)], "i int, a string, b string")
+    got = {r.i: r.l for r in table.select("i", likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("l")).collect()}
+    assert all(0.3 < got[i] < 0.75 for i in range(3)) and all(got[i] < 0.2 for i in range(3, 6))
+    assert not any(got[i] for i in range(6, 56))
+
+
 def test_next_row_by_descending_id(spark):
     ids = [i * i for i in range(3000)] + [-5, 10**15]
     table = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
