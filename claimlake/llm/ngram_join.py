@@ -63,7 +63,10 @@ def join_near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5
 
 
 def _signer(words: int):
-    """MinHash values of each text, one byte each, and its band keys."""
+    """MinHash values of each text, the lowest byte of each, and its band keys.
+
+    The highest byte of a minimum over many n-grams is nearly always 0.
+    """
     count = BANDS * BAND_ROWS
     rng = np.random.default_rng(7)
     times = rng.integers(0, 2**32, count, dtype=np.uint32) | np.uint32(1)
@@ -85,7 +88,7 @@ def _signer(words: int):
                 signatures, bands, digests = [None] * (j - i), [None] * (j - i), [None] * (j - i)
                 own = batch.column("key")[i:j].to_pylist()
                 for row, n in enumerate(full):
-                    signatures[n], bands[n], digests[n] = (mins[row] >> 24).astype(np.uint8).tobytes(), keys[row].view(np.int64), own[n]
+                    signatures[n], bands[n], digests[n] = (mins[row] & 255).astype(np.uint8).tobytes(), keys[row].view(np.int64), own[n]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id")[i:j].cast(pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary()),
                     pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "key", "signature", "bands"])

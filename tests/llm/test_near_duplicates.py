@@ -4,9 +4,10 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from claimlake.llm.components import connected_components
-from claimlake.llm.ngram_join import join_near_duplicates, least_matches, similar
+from claimlake.llm.ngram_join import _signer, join_near_duplicates, least_matches, similar
 from tests.llm.texts import ODD, docs, sentence
 
 
@@ -71,3 +72,9 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 120)}}
+
+
+def test_kept_bytes_of_unlike_texts_differ():
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "key": [b"a", b"b"], "text": [sentence(1, 2000), sentence(2, 2000)]})
+    a, b = next(_signer(5)(iter([batch]))).column("signature").to_pylist()
+    assert sum(x == y for x, y in zip(a, b)) < len(a) / 20
