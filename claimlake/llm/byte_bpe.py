@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 
@@ -24,6 +26,8 @@ from claimlake.llm.hashing import chunks
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters that are encoded in one piece.
 LEAF = 16_384
+#: The longest text that the tokenizer splits itself: it fails on very long white space.
+SPLIT_AT_ONCE = 65_536
 
 
 class ByteBpe:
@@ -31,7 +35,7 @@ class ByteBpe:
     and its id per line."""
 
     def __init__(self, ranks: bytes, leaf: int = LEAF):
-        found = {base64.b64decode(t): int(i) for t, i in map(bytes.split, ranks.splitlines()) if t}
+        self.ranks = found = {base64.b64decode(t): int(i) for t, i in map(bytes.split, ranks.splitlines()) if t}
         self.leaf = max(leaf, 1)
         self.model = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=found, special_tokens={})
         self.tokens = [b""] * (max(found.values(), default=-1) + 1)
@@ -60,7 +64,14 @@ class ByteBpe:
         return np.concatenate([left[:keep], self._encode_window(text[a:b]), right[skip:]])
 
     def _encode_window(self, text: str) -> np.ndarray:
-        return np.array(self.model.encode_ordinary(text), np.int32)
+        if len(text) <= SPLIT_AT_ONCE:
+            return np.array(self.model.encode_ordinary(text), np.int32)
+        return np.concatenate([np.array(self._merge.encode_ordinary(m[0]), np.int32) for m in regex.finditer(SPLIT, text)])
+
+    @cached_property
+    def _merge(self) -> tiktoken.Encoding:
+        """The same merges for a text that is one piece, whatever it holds."""
+        return tiktoken.Encoding("piece", pat_str="(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
 
     def _count(self, ids: np.ndarray, text: str) -> int:
         """How many of the first ids make up ``text``, known to end with a token."""

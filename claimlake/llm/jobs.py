@@ -17,13 +17,20 @@ from claimlake.llm.fingerprints import as_text, fingerprint, likeness, pair_with
 from claimlake.llm.html_text import extract_main_text
 from claimlake.llm.license_scan import scan_licenses
 from claimlake.llm.ngram_join import join_near_duplicates
+from claimlake.llm.packing import pack_documents
 from claimlake.llm.quality_rules import judge_by_rules, measure_texts
+from claimlake.llm.source_divergence import source_divergence
 from claimlake.llm.source_mix import mix_sources
 from claimlake.llm.tables import shared_path, written
+from claimlake.llm.token_alignment import align_texts, score_links
 from claimlake.llm.url_reputation import filter_urls, url_host
 from claimlake.llm.warc import read_archive, write_archive
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+#: Two vocabularies to align, the first also for packing.
+BYTE_FILE, PIECE_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
+#: The id that ends a packed document.
+END_ID = 1
 
 #: Listed hosts and paths, with their verdicts.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -113,3 +120,27 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document by the trained scorer."""
     return quality_classifier.classify_quality(read(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens of every document line up, and how common their links are."""
+    tokens = os.environ["TOKENIZER_DIR"]
+    aligned = align_texts(read(spark, folder, "documents"), os.path.join(tokens, BYTE_FILE), os.path.join(tokens, PIECE_FILE))
+    ids = lambda side: F.array_join(side.cast("array<string>"), ",")
+    text = F.array_join(F.transform("groups", lambda g: F.concat_ws("|", ids(g.a), ids(g.b))), ";")
+    count = lambda side: F.size(F.flatten(f"groups.{side}")).cast("long")
+    digests = aligned.select("doc_id", count("a").alias("n_a"), count("b").alias("n_b"), F.size("groups").cast("long").alias("n_groups"),
+                             F.when(F.size("groups") > 0, F.sha2(text, 256)).otherwise("").alias("groups_sha256"), "links", "block")
+    return score_links(written(digests)).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that mark them."""
+    return source_divergence(read(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 2,048 tokens."""
+    packed = pack_documents(read(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], BYTE_FILE), END_ID)
+    return packed.select("doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("length"), F.crc32("tokens").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")

@@ -79,3 +79,14 @@ def test_next_row_by_descending_id(spark):
     got = {r.doc_id: r.next_text for r in pair_with_next(table, ["text"]).collect()}
     assert got == {i: str(j) for i, j in zip(order, order[1:] + order[:1])}
     assert pair_with_next(table.limit(0), ["text"]).count() == 0
+
+
+def test_very_long_runs_of_white_space(rank_file):
+    with open(rank_file, "rb") as f:
+        bpe = ByteBpe(f.read())
+    for blank in " ", "\t", "\n":
+        # As long as the tokenizer can take, then longer.
+        text = f"a{blank * 70_000}b c"
+        assert bpe.encode(text).tolist() == bpe.model.encode_ordinary(text)
+        text = f"word{blank * 2_000_000}word"
+        assert bpe.decode(bpe.encode(text)) == text.encode()
