@@ -126,12 +126,9 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How two tokenizers' tokens of every document line up, and how common their links are."""
     tokens = os.environ["TOKENIZER_DIR"]
     aligned = align_texts(read(spark, folder, "documents"), os.path.join(tokens, BYTE_FILE), os.path.join(tokens, PIECE_FILE))
-    ids = lambda side: F.array_join(side.cast("array<string>"), ",")
-    text = F.array_join(F.transform("groups", lambda g: F.concat_ws("|", ids(g.a), ids(g.b))), ";")
-    count = lambda side: F.size(F.flatten(f"groups.{side}")).cast("long")
-    digests = aligned.select("doc_id", count("a").alias("n_a"), count("b").alias("n_b"), F.size("groups").cast("long").alias("n_groups"),
-                             F.when(F.size("groups") > 0, F.sha2(text, 256)).otherwise("").alias("groups_sha256"), "links", "block")
-    return score_links(written(digests)).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return score_links(written(aligned.withColumn("groups_sha256", digest).drop("groups"))).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,9 +24,9 @@ from claimlake.llm.tables import written
 #: Links whose documents are scored together; a longer document is scored alone.
 BLOCK = 2_000_000
 #: One in so many ends is searched first; the others are searched from there on.
-STRIDE = 16
+STRIDE = 4
 
-ALIGNED = "doc_id long, groups array<struct<a: array<int>, b: array<int>>>, links array<int>, block long"
+ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<int>, block long"
 
 
 def gallop(short: np.ndarray, long: np.ndarray) -> np.ndarray:
@@ -63,7 +63,7 @@ def align_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
         return a_cuts, b_cuts, a_links, b_links
     place = gallop(a, b)
     common = b[place] == a
-    first = np.concatenate([[0], (place + common)[:-1]])
+    first = np.concatenate([[0], place + common])[:-1]
     counts = place - first + 1
     a_links = np.repeat(np.arange(len(a)), counts)
     b_links = np.arange(len(a_links)) + np.repeat(first - np.cumsum(counts) + counts, counts)
@@ -76,9 +76,20 @@ def piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
             for i in range(model.get_piece_size())]
 
 
-def _lists(values: list[np.ndarray], kind: pa.DataType = pa.int32()) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, values)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(values), kind))
+def write_groups(a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Both sides' ids in groups, each with the sign behind it: ``1,2|3;4|5,6;``.
+
+    ``names`` holds, for the ids of A and then of B, the name with a comma and
+    the name with the sign that ends a side.
+    """
+    a_places = np.arange(len(a)) + np.repeat(np.concatenate([[0], b_cuts])[:-1], np.diff(a_cuts, prepend=0))
+    b_places = np.arange(len(b)) + np.repeat(a_cuts, np.diff(b_cuts, prepend=0))
+    codes = np.empty(len(a) + len(b), np.int64)
+    codes[a_places] = a * 2
+    codes[b_places] = (b + (1 << 16)) * 2
+    codes[a_places[a_cuts - 1]] += 1
+    codes[b_places[b_cuts - 1]] += 1
+    return names[codes]
 
 
 def align_texts(docs: DataFrame, ranks_path: str, pieces_path: str) -> DataFrame:
@@ -86,11 +97,13 @@ def align_texts(docs: DataFrame, ranks_path: str, pieces_path: str) -> DataFrame
 
     ``ranks_path`` is a byte-level rank file (A), which reads the text behind a
     blank, and ``pieces_path`` a sentence piece model (B), which adds that blank
-    itself. Returns a row per document: doc_id, groups (ids of A and of B that
-    cover the same bytes), links (A's id times 65,536 plus B's, as a signed
-    number, for every two tokens that overlap) and block, a number shared by
-    documents that are scored together. Both lists are empty for texts that are
-    NULL or empty, or that a vocabulary can't give back byte for byte.
+    itself. Returns a row per document: doc_id; n_a, n_b and n_groups; groups, the
+    ids that cover the same bytes, such as ``1,2|3;4|5,6`` for A's ids 1 and 2 with
+    B's id 3, then 4 with 5 and 6; links (A's id times 65,536 plus B's, as a signed
+    number, for every two tokens that overlap); and block, a number shared by
+    documents that are scored together. All but doc_id and block are 0 or empty
+    for texts that are NULL or empty, or that B can't give back byte for byte. A
+    always can.
     """
     with open(ranks_path, "rb") as f:
         ranks = f.read()
@@ -99,40 +112,38 @@ def align_texts(docs: DataFrame, ranks_path: str, pieces_path: str) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, model = ByteBpe(ranks), sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        tokens = bpe.tokens, piece_bytes(model)
-        if max(map(len, tokens)) > 1 << 16:
+        b_tokens = piece_bytes(model)
+        if max(len(bpe.tokens), len(b_tokens)) > 1 << 16:
             raise ValueError("a vocabulary has more than 65,536 ids")
-        lengths = [np.array(list(map(len, t)), np.int64) for t in tokens]
-        none = np.zeros(0, np.int32)
+        a_lengths, b_lengths = (np.array(list(map(len, t)), np.int64) for t in (bpe.tokens, b_tokens))
+        names = np.array([f"{i}{sign}" for end in "|;" for i in range(1 << 16) for sign in ("," + end)], object)
         block, held = TaskContext.get().partitionId() << 33, 0
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for i, j in chunks(texts):
-                a_ids, b_ids, a_sizes, b_sizes, n_groups, links, blocks = [none], [none], [none], [none], [], [], []
-                for text, b in zip(texts[i:j], model.encode([t or "" for t in texts[i:j]], num_threads=1)):
-                    spaced = " " + (text or "")
-                    a, b = bpe.encode(spaced), np.array(b, np.int32)
-                    whole = spaced.encode()
-                    if not text or any(b"".join(map(t.__getitem__, ids.tolist())) != whole for t, ids in zip(tokens, (a, b))):
-                        n_groups.append(0)
-                        links.append(none)
-                    else:
-                        a_cuts, b_cuts, a_links, b_links = align_ends(*(np.cumsum(size[ids]) for size, ids in zip(lengths, (a, b))))
-                        a_ids.append(a)
-                        b_ids.append(b)
-                        a_sizes.append(np.diff(a_cuts, prepend=0))
-                        b_sizes.append(np.diff(b_cuts, prepend=0))
-                        n_groups.append(len(a_cuts))
-                        links.append(a[a_links] << 16 | b[b_links])
-                    if held and held + len(links[-1]) > BLOCK:
+                a_ids, b_ids = [], []
+                for text, ids in zip(texts[i:j], model.encode([t or "" for t in texts[i:j]], num_threads=1)):
+                    whole = text and b"".join(map(b_tokens.__getitem__, ids)) == f" {text}".encode()
+                    a_ids.append(bpe.encode(f" {text}") if whole else [])
+                    b_ids.append(ids if whole else [])
+                a, b = (np.concatenate(ids).astype(np.int32) for ids in (a_ids, b_ids))
+                # Both sides of a document have as many bytes, so no group or link reaches into the next one.
+                a_cuts, b_cuts, a_links, b_links = align_ends(np.cumsum(a_lengths[a]), np.cumsum(b_lengths[b]))
+                n_a, n_b = (np.array(list(map(len, ids)), np.int64) for ids in (a_ids, b_ids))
+                groups = np.searchsorted(a_cuts, np.cumsum(n_a), "right")
+                ends = np.concatenate([[0], np.searchsorted(a_links, np.cumsum(n_a))])
+                written_ids, at = write_groups(a, b, a_cuts, b_cuts, names), np.concatenate([[0], np.cumsum(n_a + n_b)])
+                blocks = []
+                for n in np.diff(ends):
+                    if held and held + n > BLOCK:
                         block, held = block + 1, 0
-                    held += len(links[-1])
+                    held += n
                     blocks.append(block)
-                sides = [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *np.concatenate(sizes)]), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
-                         for sizes, ids in ((a_sizes, a_ids), (b_sizes, b_ids))]
-                groups = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *n_groups]), pa.int32()), pa.StructArray.from_arrays(sides, ["a", "b"]))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[i:j].cast(pa.int64()), groups, _lists(links), pa.array(blocks, pa.int64())],
-                                                 ["doc_id", "groups", "links", "block"])
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id")[i:j].cast(pa.int64()), pa.array(n_a), pa.array(n_b), pa.array(np.diff(groups, prepend=0)),
+                    pa.array(["".join(written_ids[s:e].tolist())[:-1] for s, e in zip(at, at[1:])], pa.string()),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(a[a_links] << 16 | b[b_links], pa.int32())),
+                    pa.array(blocks, pa.int64())], ["doc_id", "n_a", "n_b", "n_groups", "groups", "links", "block"])
 
     return docs.select("doc_id", "text").mapInArrow(run, ALIGNED)
 
