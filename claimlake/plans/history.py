@@ -64,39 +64,3 @@ def cross_batch_resubmissions(claims: DataFrame) -> DataFrame:
         F.col("_first._status").alias("first_status"), F.col("_last._status").alias("last_status"),
         F.col("_first._paid").alias("first_paid_amount"), F.col("_last._paid").alias("last_paid_amount"),
     )
-
-
-CURRENT_STAGE = "current_claims"
-
-
-def read_current(spark, root: str) -> tuple[DataFrame | None, list[str]]:
-    """The newest stored current claims table and the batches merged into it."""
-    from claimlake.sources import lake
-    log = lake.read_audit(spark, root, CURRENT_STAGE)
-    if log is None:
-        return None, []
-    newest = log.agg(F.max("run").alias("run")).collect()[0].run
-    merged = sorted(r.batch_id for r in log.where(F.col("run") == newest).select("batch_id").collect())
-    return spark.read.parquet(f"{root}/current/claims/run={newest}"), merged
-
-
-def merge_into_store(spark, root: str, silver: DataFrame, batches: list[str], run_id: str) -> list[str]:
-    """Upsert the given Silver batches into the stored current claims table.
-
-    Each merge writes a new version under ``<root>/current/claims/run=<id>``
-    and then records every batch the version holds; a version without that
-    record (a merge that stopped) is ignored and the merge simply runs
-    again.  Batches already merged are skipped, so any restart pattern ends
-    with the same table as merging all batches at once.  Returns the
-    batches merged by this call.
-    """
-    from claimlake.sources import lake
-    current, merged = read_current(spark, root)
-    new = [b for b in batches if b not in merged]
-    if not new:
-        return []
-    table = merge_current(current, silver.where(F.col("batch_id").isin(new)))
-    table.write.mode("errorifexists").parquet(f"{root}/current/claims/run={run_id}")
-    record = spark.createDataFrame([(b,) for b in sorted(merged + new)], "batch_id string")
-    lake.write_audit(record, root, CURRENT_STAGE, run_id)
-    return new

@@ -7,11 +7,11 @@ claims are scanned a handful of times whatever the number of checks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.functions.rules import invalid_discharge, missing_diagnosis, negative_paid
-from claimlake.functions.text import title_label
+from claimlake.functions.text import normalize_lower, title_label
 from claimlake.operators.duplicates import exact_duplicate_rows
 from claimlake.operators.references import unknown_counts
 from claimlake.sources.schemas import EXPECTED_ISSUES
@@ -120,3 +120,31 @@ def manifest_count_reconciliation(tables: dict[str, DataFrame], manifests: DataF
     delivered = F.coalesce(F.col("row_count"), F.lit(0).cast("bigint"))
     return j.select("batch_id", "table_name", "declared_rows", delivered.alias("delivered_rows"),
                     F.coalesce(F.col("declared_rows") == delivered, F.lit(False)).alias("matches"))
+
+
+MAKE_UP = ("claim_type", "claim_status", "payer", "place_of_service", "procedure_code", "diagnosis_code")
+
+
+def batch_drift(claims: DataFrame, manifests: DataFrame, columns=MAKE_UP) -> DataFrame:
+    """How far each batch's make-up departs from its feed's previous batch.
+
+    One row per batch and column: half the sum of differences between the shares
+    of its values, from 0 (equal make-up) to 1 (no value in common). Values are
+    compared without outer white space and case; NULL and blank are one value.
+
+    All columns are counted in one pass. Each count then goes to its own batch and,
+    as a negative share, to the next one, so that no two batches are joined.
+    """
+    values = claims.select("batch_id", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.coalesce(normalize_lower(c), F.lit("")).alias("value")) for c in columns])).alias("v"))
+    counts = values.groupBy("batch_id", "v.column_name", "v.value").agg(F.count("*").alias("n"))
+    batches = manifests.select("batch_id", "source_system").join(counts.select("batch_id").distinct(), "batch_id")
+    feed = Window.partitionBy("source_system").orderBy("batch_id")
+    order = batches.select("batch_id", F.lag("batch_id").over(feed).alias("previous"), F.lead("batch_id").over(feed).alias("next"))
+    counts = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("batch_id", "column_name")))
+    own = F.struct(F.col("batch_id"), F.col("previous").alias("previous_batch_id"), F.col("share"))
+    earlier = F.struct(F.col("next").alias("batch_id"), F.col("batch_id").alias("previous_batch_id"), (-F.col("share")).alias("share"))
+    shares = counts.join(order, "batch_id").select("column_name", "value", F.explode(F.array(own, earlier)).alias("s")).select("column_name", "value", "s.*")
+    keys = ["batch_id", "column_name", "previous_batch_id"]
+    apart = shares.where("batch_id is not null and previous_batch_id is not null").groupBy(*keys, "value").agg(F.abs(F.sum("share")).alias("_apart"))
+    return apart.groupBy(*keys).agg((F.sum("_apart") / 2).alias("drift"))

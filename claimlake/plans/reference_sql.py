@@ -8,8 +8,9 @@ second engine, independent of Spark's planning.
 
 from __future__ import annotations
 
+from claimlake.plans.quality import MAKE_UP
 from claimlake.plans.sql_fragments import (
-    AS_OF_SQL, CURRENT_PATIENTS, CURRENT_PROVIDERS, KEPT, NOW_SQL, ORDERED, blank, mean, money, ratio, round2,
+    AS_OF_SQL, CURRENT_PATIENTS, CURRENT_PROVIDERS, KEPT, NOW_SQL, ORDERED, SILVER_CTES, blank, mean, money, ratio, round2,
     strip, with_gold, with_silver,
 )
 
@@ -368,3 +369,88 @@ SELECT batch_id, provider_count, largest_provider_id,
        {ratio('top1 * 100', 'total_paid', 2)} AS largest_provider_share_pct,
        {ratio('topk * 100', 'total_paid', 2)} AS top10_share_pct
 FROM _t""").replace("\n, _r AS", ",\n_r AS")
+
+
+def with_current(select: str) -> str:
+    """A full statement over ``_current``: one row per claim, from its latest batch.
+    ``select`` may begin with a comma and further named parts."""
+    return f"WITH {SILVER_CTES},\n{_CURRENT},\n{CURRENT_PATIENTS},\n{CURRENT_PROVIDERS}{select}"
+
+
+CURRENT_CLAIMS_STORE_SQL = with_current(""",
+_batch AS (SELECT DISTINCT batch_id FROM _silver),
+_asof AS (SELECT b.batch_id AS merged, s.* FROM _batch b JOIN _silver s ON s.batch_id <= b.batch_id
+          QUALIFY row_number() OVER (PARTITION BY b.batch_id, s.claim_id ORDER BY s.batch_id DESC) = 1),
+_first AS (SELECT claim_id, min(batch_id) AS batch_id FROM _silver GROUP BY claim_id)
+SELECT b.batch_id, row_number() OVER (ORDER BY b.batch_id) AS version,
+  (SELECT count(*) FROM _first f WHERE f.batch_id = b.batch_id) AS inserted_claims,
+  (SELECT count(*) FROM _silver s WHERE s.batch_id = b.batch_id)
+    - (SELECT count(*) FROM _first f WHERE f.batch_id = b.batch_id) AS replaced_claims,
+  (SELECT count(*) FROM _asof a WHERE a.merged = b.batch_id) AS current_claims,
+  (SELECT CAST(coalesce(sum(paid_amount), 0) AS DOUBLE) FROM _asof a WHERE a.merged = b.batch_id) AS current_paid_amount
+FROM _batch b""")
+
+INPATIENT_READMISSIONS_SQL = with_current(""",
+_period AS (SELECT *, max(discharge_date) OVER (PARTITION BY patient_id ORDER BY admission_date, discharge_date, claim_id
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _ended
+             FROM _current WHERE claim_type = 'inpatient' AND discharge_date >= admission_date),
+_numbered AS (SELECT *, sum(CASE WHEN _ended >= admission_date THEN 0 ELSE 1 END) OVER (
+                     PARTITION BY patient_id ORDER BY admission_date, discharge_date, claim_id) AS _stay FROM _period),
+_stays AS (SELECT patient_id, min(admission_date) AS admission_date, max(discharge_date) AS discharge_date, count(*) AS claim_count,
+                  CAST(coalesce(sum(paid_amount), 0) AS DOUBLE) AS total_paid_amount
+           FROM _numbered GROUP BY patient_id, _stay),
+_next AS (SELECT *, CAST(lead(admission_date) OVER (PARTITION BY patient_id ORDER BY admission_date) - discharge_date AS BIGINT)
+                 AS days_to_next_admission FROM _stays)
+SELECT *, coalesce(days_to_next_admission <= 30, false) AS readmitted_within_30_days FROM _next""")
+
+MEMBER_MONTH_COST_SQL = with_current(""",
+_month AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(service_date)), date_trunc('month', max(service_date)),
+                                               INTERVAL 1 MONTH)) AS DATE) AS m FROM _current),
+_paid AS (SELECT CAST(date_trunc('month', c.service_date) AS DATE) AS m,
+                 sum(paid_amount) FILTER (WHERE c.service_date >= p.enrollment_start_date) AS covered,
+                 sum(paid_amount) FILTER (WHERE coalesce(c.service_date < p.enrollment_start_date, true)) AS uncovered
+          FROM _current c LEFT JOIN _cur_pat p USING (patient_id) WHERE c.service_date IS NOT NULL GROUP BY 1),
+_cost AS (SELECT m, (SELECT count(*) FROM _cur_pat p WHERE p.enrollment_start_date <= last_day(m)) AS member_count,
+                 CAST(coalesce(covered, 0) AS DOUBLE) AS covered_paid_amount, CAST(coalesce(uncovered, 0) AS DOUBLE) AS uncovered_paid_amount
+          FROM _month LEFT JOIN _paid USING (m))
+SELECT CAST(year(m) AS INTEGER) AS service_year, CAST(month(m) AS INTEGER) AS service_month, member_count, covered_paid_amount,
+       uncovered_paid_amount, CASE WHEN member_count > 0 THEN covered_paid_amount / member_count END AS paid_per_member
+FROM _cost""")
+
+PROVIDER_COST_INDEX_SQL = with_current(""",
+_claim AS (SELECT *, CAST(sum(paid_amount) OVER (PARTITION BY claim_type, diagnosis_code) AS DOUBLE)
+                      / count(*) OVER (PARTITION BY claim_type, diagnosis_code) AS _usual
+            FROM _current WHERE paid_amount IS NOT NULL),
+_total AS (SELECT provider_id, count(*) AS claim_count, CAST(sum(paid_amount) AS DOUBLE) AS total_paid_amount, sum(_usual) AS expected_paid_amount
+           FROM _claim GROUP BY provider_id)
+SELECT provider_id, provider_name, specialty, claim_count, total_paid_amount, expected_paid_amount,
+       CASE WHEN expected_paid_amount <> 0 THEN total_paid_amount / expected_paid_amount END AS cost_index
+FROM _total LEFT JOIN _cur_prov USING (provider_id)""")
+
+REPEATED_SERVICE_BILLING_SQL = with_current("""
+SELECT patient_id, service_date, procedure_code, count(*) AS claim_count, count(DISTINCT provider_id) AS provider_count,
+       CAST(coalesce(sum(paid_amount), 0) AS DOUBLE) AS total_paid_amount,
+       CAST(coalesce(sum(paid_amount) - max(paid_amount), 0) AS DOUBLE) AS repeated_paid_amount
+FROM _current WHERE service_date IS NOT NULL GROUP BY patient_id, service_date, procedure_code HAVING count(*) >= 2""")
+
+BATCH_DRIFT_SQL = f"""WITH _value AS (
+{" UNION ALL ".join(f"SELECT batch_id, '{c}' AS column_name, coalesce(lower({strip(c)}), '') AS v FROM claims" for c in MAKE_UP)}),
+_share AS (SELECT batch_id, column_name, v, count(*) / sum(count(*)) OVER (PARTITION BY batch_id, column_name) AS share
+           FROM _value GROUP BY batch_id, column_name, v),
+_pair AS (SELECT * FROM (SELECT batch_id, lag(batch_id) OVER (PARTITION BY source_system ORDER BY batch_id) AS previous_batch_id
+                         FROM batch_manifests WHERE batch_id IN (SELECT batch_id FROM claims)) WHERE previous_batch_id IS NOT NULL),
+_both AS (SELECT p.batch_id, column_name, previous_batch_id, v, share FROM _pair p JOIN _share USING (batch_id)
+          UNION ALL SELECT p.batch_id, column_name, previous_batch_id, v, -share FROM _pair p JOIN _share s ON s.batch_id = previous_batch_id),
+_apart AS (SELECT batch_id, column_name, previous_batch_id, v, abs(sum(share)) AS apart FROM _both GROUP BY ALL)
+SELECT batch_id, column_name, previous_batch_id, sum(apart) / 2 AS drift FROM _apart GROUP BY ALL"""
+
+RELEASE_HELD_BATCHES_SQL = f"""WITH {SILVER_CTES},
+_held AS (SELECT *, nullif(concat_ws(';',
+      CASE WHEN patient_id IS NULL OR patient_id NOT IN (SELECT patient_id FROM patients WHERE patient_id IS NOT NULL) THEN 'unknown_patient_id' END,
+      CASE WHEN provider_id IS NULL OR provider_id NOT IN (SELECT provider_id FROM providers WHERE provider_id IS NOT NULL)
+           THEN 'unknown_provider_id' END), '') AS hold_reason
+  FROM _valid WHERE batch_id IN (SELECT batch_id FROM _checks WHERE NOT passed))
+SELECT batch_id, claim_id, patient_id, provider_id, claim_type, service_date,
+       CASE WHEN {blank('diagnosis_code')} THEN 'UNKNOWN' ELSE diagnosis_code END AS diagnosis_code,
+       paid_amount, claim_status, hold_reason, hold_reason IS NULL AS released
+FROM _held"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.rules import missing_diagnosis, negative_paid, invalid_discharge
 from claimlake.operators import cleanse
 from claimlake.operators.dedup import keep_earliest, keep_first
-from claimlake.operators.references import reference_counts
+from claimlake.operators.references import reference_counts, unknown_keys
 from claimlake.session import materialize as _materialize
 from claimlake.sources.tables import ORDER_COLS
 
@@ -61,13 +61,33 @@ def reference_check(tagged: DataFrame, patients: DataFrame, providers: DataFrame
 
 def publish(tagged: DataFrame, checks: DataFrame) -> DataFrame:
     """Unquarantined rows of batches that passed, imputed and derived."""
-    passed = checks.where("passed").select("batch_id")
-    rows = tagged.where(~F.col(cleanse.QUARANTINED)).join(passed, "batch_id", "left_semi")
+    return _cleaned(tagged, checks.where("passed"))
+
+
+def _cleaned(tagged: DataFrame, batches: DataFrame) -> DataFrame:
+    """Unquarantined rows of the given batches, imputed and derived."""
+    rows = tagged.where(~F.col(cleanse.QUARANTINED)).join(batches.select("batch_id"), "batch_id", "left_semi")
     out = cleanse.derive_stay(cleanse.derive_period(cleanse.impute_diagnosis(rows)))
     cols = [c for c in _base_cols(tagged) if c not in DERIVED]
     return out.select(*cols, *DERIVED)
 
 
+def held_claims(tagged: DataFrame, checks: DataFrame, patients: DataFrame, providers: DataFrame) -> DataFrame:
+    """The claims of batches that failed their reference check, cleaned like
+    published ones, each with what holds it back.
+
+    ``hold_reason`` names the references that are NULL or unknown to every
+    delivery; it is NULL, and ``released`` true, where both resolve.
+    """
+    rows = _cleaned(tagged, checks.where("not passed"))
+    unknown = {"unknown_patient_id": ("patient_id", patients), "unknown_provider_id": ("provider_id", providers)}
+    for reason, (key, dim) in unknown.items():
+        rows = rows.join(unknown_keys(rows, key, dim).withColumn(reason, F.lit(True)), key, "left")
+        rows = rows.withColumn(reason, F.when(F.col(key).isNull() | F.col(reason), F.lit(reason)))
+    reasons = F.concat_ws(";", *unknown)
+    return rows.withColumn("hold_reason", F.when(reasons != "", reasons)).withColumn("released", F.col("hold_reason").isNull()).drop(*unknown)
+
+
 def quarantine(tagged: DataFrame, now: dt.datetime) -> DataFrame:
     rows = tagged.where(F.col(cleanse.QUARANTINED))
     rows = cleanse.stamp(rows, "quarantined_at_utc", now)

@@ -25,7 +25,9 @@ from claimlake.operators.cleanse import stamp, stamp_lineage
 from claimlake.plans import cohorts, gold, quality
 from claimlake.plans.silver import publish, quarantine, reference_check, silver_audit, tag_claims
 from claimlake.sources import lake
+from claimlake.sources.schemas import BATCH_MANIFESTS
 from claimlake.sources.tables import ORDER_COLS, Delivery, ensure_file_order
+from claimlake.sources.text import CSV_OPTIONS
 
 DIM_TABLES = ("patients", "providers")
 TABLES = ("claims", "patients", "providers")
@@ -121,25 +123,40 @@ def _raw(spark: SparkSession, root: str, table: str, stage: str = "raw") -> Data
 
 
 def profile_raw(spark: SparkSession, root: str, now: dt.datetime, run_id: str | None = None, again: bool = False) -> StageResult:
-    """Profile the landed claims batches that have no profile yet.
+    """Profile the landed claims batches that have no profile yet, or whose last
+    one failed the gate while tables have landed since.  Without a manifest a
+    batch fails the gate.
 
     With ``again`` all are profiled anew; readers see each batch's newest
     document (``lake.latest_audit``).
     """
     run_id = run_id or new_run_id(now)
     claims = ensure_file_order(_raw(spark, root, "claims"))
-    old = [] if again else lake.finished_batches(spark, root, "profile")
+    old = [] if again else _settled_profiles(spark, root)
     claims = claims.where(~F.col("batch_id").isin(old))
     todo = _batch_ids(claims)
     res = StageResult("profile", run_id, done=todo, skipped=old)
     if todo:
         patients, providers = _raw(spark, root, "patients"), _raw(spark, root, "providers")
-        manifests = _raw(spark, root, "batch_manifests").where(F.col("batch_id").isin(todo))
+        manifests = _raw(spark, root, "batch_manifests")
+        if manifests is None:
+            manifests = spark.createDataFrame([], BATCH_MANIFESTS)
+        manifests = manifests.where(F.col("batch_id").isin(todo))
         res.report = stamp(quality.profile_batches(claims, patients, providers, manifests), "profiled_at_utc", now)
         lake.write_audit(res.report, root, "profile", run_id)
     return res
 
 
+def _settled_profiles(spark: SparkSession, root: str) -> list[str]:
+    """Batches whose profile passed, or can't have changed since: nothing landed after it."""
+    profiles = lake.latest_audit(spark, root, "profile")
+    if profiles is None:
+        return []
+    landed = lake.read_audit(spark, root, "raw").agg(F.max("run")).first()[0]
+    settled = profiles.where(F.col("quality_gate_passed") | (F.col("run") >= landed))
+    return sorted(r.batch_id for r in settled.select("batch_id").distinct().collect())
+
+
 def to_bronze(spark: SparkSession, root: str, now: dt.datetime, run_id: str | None = None,
               refuse: bool = False, only: list[str] | None = None) -> StageResult:
     """Copy Raw batches to Bronze with lineage columns and audit the counts.
@@ -359,10 +376,6 @@ def batch_status(spark: SparkSession, root: str, claims: DataFrame) -> DataFrame
     return status.select("batch_id", stage_col.alias("completed_stage"), failed.alias("failed"))
 
 
-#: For writing and reading: quotes are doubled, edge spaces and line breaks kept.
-CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-
 def read_export(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """A table of the newest finished CSV export, with the Gold table's types."""
     finished = spark.read.option("basePath", out_dir).json(os.path.join(out_dir, "export=*", "_manifest"))

@@ -18,7 +18,7 @@ from claimlake.functions.dates import age_calendar, age_days365
 from claimlake.functions.money import sum_money
 from claimlake.functions.rules import invalid_discharge, missing_diagnosis, negative_paid
 from claimlake.operators import defects
-from claimlake.operators.cleanse import coerce_and_normalize
+from claimlake.operators.cleanse import coerce_and_normalize, stamp
 from claimlake.operators.dedup import keep_earliest, keep_first
 from claimlake.operators.dimensions import current_patients as _current_patients
 from claimlake.operators.dimensions import current_providers as _current_providers
@@ -26,10 +26,11 @@ from claimlake.operators.duplicates import duplicate_keys, exact_duplicate_rows,
 from claimlake.operators.quantiles import approx_percentile
 from claimlake.operators.references import orphan_rows
 from claimlake.operators.sampling import sample_exact
-from claimlake.plans import cohorts, gold, history, quality, reports, stages
+from claimlake.plans import cohorts, current_store, gold, history, quality, reports, stages, utilization
 from claimlake.plans.silver import bronze_to_silver as _bronze_to_silver
-from claimlake.plans.silver import impute_counts, lenient_silver, reference_check, tag_claims
+from claimlake.plans.silver import held_claims, impute_counts, lenient_silver, reference_check, tag_claims
 from claimlake.session import checkpoint_dir, materialize, new_run_root
+from claimlake.sources import lake
 from claimlake.sources.tables import ORDER_COLS, Delivery, load_delivery, strip_order
 from claimlake.streaming import jobs
 
@@ -77,6 +78,10 @@ class Context:
                                              materialize=True)
         return self._silver
 
+    def current(self, *extra: str) -> DataFrame:
+        """One row per claim, from its latest published batch, with ``extra`` columns."""
+        return history.merge_current(None, self.silver.claims, cols=(*history.CURRENT_CLAIM_COLS, *extra))
+
     def monthly(self) -> DataFrame:
         return gold.monthly_cost_utilization(self.silver.claims)
 
@@ -209,9 +214,17 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = Context(spark, data_dir)
+    """Defect counts and gate per batch, stored as one document per batch."""
+    c, root = _stage_context(spark, data_dir, "profile")
     profile = quality.profile_batches(c.d.claims, c.d.patients, c.d.providers, c.d.manifests)
-    return _save(spark, "profile", {"profile": profile})["profile"]
+    lake.write_audit(stamp(profile, "profiled_at_utc", c.now), root, "profile", stages.new_run_id())
+    return lake.latest_audit(spark, root, "profile").select(*profile.columns)
+
+
+def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each batch's make-up departs from its feed's previous batch."""
+    d = Context(spark, data_dir).d
+    return quality.batch_drift(d.claims, d.manifests)
 
 
 def manifest_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,11 +314,27 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Context(spark, data_dir, columns=None)
     s = c.silver
     held = s.checks.where("not passed").select("batch_id")
-    dims = {t: df.join(held, "batch_id", "left_anti") for t, df in (("patients", c.d.patients), ("providers", c.d.providers))}
+    dims = {t: stamp(df.join(held, "batch_id", "left_anti"), "silver_processed_at_utc", c.now) for t, df in (("patients", c.d.patients), ("providers", c.d.providers))}
     published = s.quarantine.join(held, "batch_id", "left_anti")
     return _save(spark, "silver", {"claims": s.claims, "quarantine_claims": published, "audit": s.audit, **dims})["claims"]
 
 
+def release_held_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims of withheld batches: those whose references resolve are released
+    into a table of their own, the others are quarantined with the reason.
+
+    Both tables are made anew from all deliveries so far. So a claim is released
+    once its patient or provider has arrived, and a batch leaves both tables
+    when Silver publishes it.
+    """
+    c = Context(spark, data_dir)
+    held = materialize(held_claims(c.silver.tagged, c.silver.checks, c.d.patients, c.d.providers).select(
+        "batch_id", "claim_id", "patient_id", "provider_id", "claim_type", "service_date", "diagnosis_code", "paid_amount",
+        "claim_status", "hold_reason", "released"), "held-claims")
+    saved = _save(spark, "held", {"released_claims": held.where("released"), "quarantine_claims": held.where("not released")})
+    return saved["released_claims"].unionByName(saved["quarantine_claims"])
+
+
 def silver_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return Context(spark, data_dir).silver.audit
 
@@ -420,11 +449,30 @@ def inject_quality_defects(spark: SparkSession, data_dir: str, seed: int = 42) -
 
 def cumulative_silver_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current claims table after merging every published batch into it."""
-    silver, root = Context(spark, data_dir).silver.claims, new_run_root(spark, "current")
+    silver, root = Context(spark, data_dir).silver.claims.select(*history.CURRENT_CLAIM_COLS), new_run_root(spark, "current")
     batches = [r.batch_id for r in silver.select("batch_id").distinct().collect()]
-    if not history.merge_into_store(spark, root, silver, batches, stages.new_run_id()):
+    if not current_store.merge_batches(spark, root, silver, batches, stages.new_run_id()):
         return history.merge_current(None, silver)
-    return history.read_current(spark, root)[0]
+    return current_store.read_version(spark, root).select(*history.CURRENT_CLAIM_COLS)
+
+
+def current_claims_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of a stored current claims table that takes one batch after another.
+
+    The run stops when the second batch is merged but not logged, and starts
+    again from what is stored.
+    """
+    silver, root = Context(spark, data_dir).silver.claims.select(*history.CURRENT_CLAIM_COLS), new_run_root(spark, "current")
+    silver.write.partitionBy("batch_id").parquet(f"{root}/silver")
+    silver = spark.read.schema(silver.schema).parquet(f"{root}/silver").select(*silver.columns)
+    batches = sorted(r.batch_id for r in silver.select("batch_id").distinct().collect())
+    for b in batches[:1]:
+        current_store.merge_batches(spark, root, silver, [b], stages.new_run_id())
+    for b in batches[1:2]:
+        current_store.write_version(spark, root, silver.where(F.col("batch_id") == b), stages.new_run_id())
+    for b in batches:
+        current_store.merge_batches(spark, root, silver, [b], stages.new_run_id())
+    return current_store.merge_log(spark, root)
 
 
 def cumulative_monthly_cost_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -442,6 +490,30 @@ def late_claim_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.late_claim_restatements(c.silver.claims, c.d.manifests)
 
 
+# Studies over the current claims ---------------------------------------------
+
+def inpatient_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospital stays, and which patients were admitted again within 30 days."""
+    return utilization.inpatient_readmissions(Context(spark, data_dir).current("admission_date", "discharge_date"))
+
+
+def member_month_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid per covered member and month, payments before coverage shown apart."""
+    c = Context(spark, data_dir)
+    return utilization.member_month_cost(materialize(c.current(), "current-claims"), c.d.patients)
+
+
+def provider_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each provider was paid against the average cost of its mix of claims."""
+    c = Context(spark, data_dir)
+    return utilization.provider_cost_index(materialize(c.current(), "current-claims"), c.d.providers)
+
+
+def repeated_service_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services billed under two or more claim ids, and the amount at stake."""
+    return utilization.repeated_service_billing(Context(spark, data_dir, (*KPI_COLUMNS, "procedure_code")).current("procedure_code"))
+
+
 # Stage jobs: each call runs in a fresh folder under the lake root ----------
 
 def _stage_context(spark: SparkSession, data_dir: str, name: str):

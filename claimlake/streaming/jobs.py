@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimlake.operators.dedup import keep_first_by
-from claimlake.plans import stages
+from claimlake.plans import current_store, stages
 from claimlake.sources import lake
 
 MARKER_SCHEMA = "audit_batch_id string, audit_run string"
@@ -75,49 +74,32 @@ def _contrib(rows: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    return keep_first_by(rows, ["claim_id"], [F.desc("batch_id")])
-
-
-def state_versions(spark: SparkSession, root: str) -> DataFrame | None:
-    return lake.read_audit(spark, root, STATE)
-
-
-def read_state(spark: SparkSession, root: str) -> tuple[DataFrame | None, list[str]]:
-    """The newest monthly state and the batches it includes."""
-    log = state_versions(spark, root)
+def read_state(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
+    """The newest monthly totals and the version of the current claims they add up."""
+    log = lake.read_audit(spark, root, STATE)
     if log is None:
-        return None, []
-    newest = log.agg(F.max("run").alias("run")).collect()[0].run
-    applied = [r.batch_id for r in log.where(F.col("run") == newest).select("batch_id").collect()]
-    path = os.path.join(root, "current", "monthly", f"run={newest}")
-    return spark.read.parquet(path), sorted(applied)
+        return None, 0
+    newest = log.agg(F.max(F.struct("version", "run")).alias("n")).select("n.*").first()
+    return spark.read.parquet(os.path.join(root, "current", "monthly", f"run={newest.run}")), newest.version
 
 
 def apply_batches(spark: SparkSession, root: str, batches: list[str]) -> None:
-    """Fold newly published Silver batches into the monthly totals.
+    """Fold newly published Silver batches into the current claims and the monthly totals.
 
-    Only the claims the new batches touch are looked at: each such claim's
-    current version before and after the merge (latest batch wins) gives a
-    signed delta per month, which is added to the stored totals.  A late or
-    re-sent claim therefore moves from its old month to its new one.
+    The totals change by what the rewritten buckets of the current claims hold now
+    less what they held before. A late or re-sent claim therefore moves from
+    its old month to its new one, and other claims are not read. A run that
+    stopped between the two steps catches up here.
     """
-    state, applied = read_state(spark, root)
-    new = [b for b in batches if b not in applied]
-    if not new:
+    silver = stages.silver_claims(spark, root).select("claim_id", "batch_id", *MONTH_KEYS, "billed_amount", "paid_amount", "claim_type")
+    current_store.merge_batches(spark, root, silver, batches, stages.new_run_id())
+    state, since = read_state(spark, root)
+    before, now = current_store.changed_buckets(spark, root, since)
+    if now is None:
         return
-    silver = stages.silver_claims(spark, root)
-    cols = ["claim_id", "batch_id", *MONTH_KEYS, "billed_amount", "paid_amount", "claim_type"]
-    silver = silver.select(*cols)
-    touched = silver.where(F.col("batch_id").isin(new)).select("claim_id").distinct()
-    rows = silver.join(touched, "claim_id", "left_semi")
-    before = _latest(rows.where(F.col("batch_id").isin(applied))) if applied else None
-    after = _latest(rows.where(F.col("batch_id").isin(applied + new)))
-    delta = _contrib(after, 1)
-    if before is not None:
-        delta = delta.unionByName(_contrib(before, -1))
-    if state is not None:
-        delta = delta.unionByName(state)
+    delta = _contrib(now, 1)
+    for part in (None if before is None else _contrib(before, -1), state):
+        delta = delta if part is None else delta.unionByName(part)
     merged = delta.groupBy(*MONTH_KEYS).agg(
         F.sum("claim_count").cast("bigint").alias("claim_count"),
         F.sum("total_billed_amount").cast("decimal(38,2)").alias("total_billed_amount"),
@@ -126,8 +108,8 @@ def apply_batches(spark: SparkSession, root: str, batches: list[str]) -> None:
     ).where(F.col("claim_count") != 0)
     run_id = stages.new_run_id()
     merged.write.mode("errorifexists").parquet(os.path.join(root, "current", "monthly", f"run={run_id}"))
-    record = spark.createDataFrame([(b,) for b in applied + new], "batch_id string")
-    lake.write_audit(record, root, STATE, run_id)
+    log = current_store.merge_log(spark, root)
+    lake.write_audit(log.where(F.col("version") > since).select("batch_id", "version"), root, STATE, run_id)
 
 
 def start_monthly_stream(spark: SparkSession, root: str, checkpoint: str,

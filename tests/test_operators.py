@@ -167,21 +167,3 @@ def test_exact_duplicate_rows_brute_force(spark):
         mine = [tuple(norm(x) for x in r) for r in rows if r[0] == b]
         expected[b] = (len(mine), len(mine) - len(set(mine)))
     assert got == expected
-
-
-def test_current_claims_store_survives_restarts(spark, small_dir, tmp_root):
-    from claimlake.plans.history import merge_into_store, read_current
-    _, silver = _silver_table(spark, small_dir, tmp_root)
-    batches = sorted(r.batch_id for r in silver.select("batch_id").distinct().collect())
-    store = f"{tmp_root}/store"
-    merge_into_store(spark, store, silver, batches[:2], "r1")
-    # A merge that stopped before recording its batches leaves a version nobody reads.
-    history.merge_current(None, silver).write.parquet(f"{store}/current/claims/run=r2")
-    assert read_current(spark, store)[1] == batches[:2]
-    merge_into_store(spark, store, silver, batches[1:4], "r3")
-    assert merge_into_store(spark, store, silver, batches[:4], "r4") == []
-    merge_into_store(spark, store, silver, batches, "r5")
-    table, merged = read_current(spark, store)
-    assert merged == batches
-    expected = history.merge_current(None, silver)
-    assert table.exceptAll(expected).count() == 0 and expected.exceptAll(table).count() == 0

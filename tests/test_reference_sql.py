@@ -59,6 +59,13 @@ CASES = {
     "current_providers": (runs.current_providers, sql.CURRENT_PROVIDERS_SQL),
     "patient_age_years": (runs.patient_age_years, sql.PATIENT_AGE_YEARS_SQL),
     "bronze_to_silver": (runs.bronze_to_silver, sql.BRONZE_TO_SILVER_SQL),
+    "current_claims_store": (runs.current_claims_store, sql.CURRENT_CLAIMS_STORE_SQL),
+    "inpatient_readmissions": (runs.inpatient_readmissions, sql.INPATIENT_READMISSIONS_SQL),
+    "release_held_batches": (runs.release_held_batches, sql.RELEASE_HELD_BATCHES_SQL),
+    "member_month_cost": (runs.member_month_cost, sql.MEMBER_MONTH_COST_SQL),
+    "batch_drift": (runs.batch_drift, sql.BATCH_DRIFT_SQL),
+    "provider_cost_index": (runs.provider_cost_index, sql.PROVIDER_COST_INDEX_SQL),
+    "repeated_service_billing": (runs.repeated_service_billing, sql.REPEATED_SERVICE_BILLING_SQL),
     "lenient_bronze_to_silver": (runs.lenient_bronze_to_silver, sql.LENIENT_BRONZE_TO_SILVER_SQL),
 }
 
