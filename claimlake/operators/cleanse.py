@@ -19,6 +19,8 @@ UNKNOWN_CODE = "UNKNOWN"
 UNKNOWN_DESCRIPTION = "Unknown diagnosis"
 UNAVAILABLE_DESCRIPTION = "Diagnosis unavailable in source"
 
+#: What Silver adds to a claim.
+DERIVED = ("service_year", "service_month", "length_of_stay_days")
 QUARANTINED = "_quarantined"
 REASON = "quarantine_reason"
 IMPUTED = "_imputed"

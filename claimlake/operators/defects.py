@@ -13,7 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.rules import invalid_discharge, missing_diagnosis, negative_paid
+from claimlake.operators.cleanse import DERIVED
 from claimlake.operators.sampling import exact_size, sample_by_sizes
+from claimlake.session import materialize
+from claimlake.sources.schemas import CLAIMS
 
 MISSING_RATE = 0.015
 NEGATIVE_RATE = 0.01
@@ -38,46 +41,43 @@ def clean_claim_rows(claims: DataFrame) -> DataFrame:
     return g.where((F.col("_n") == 1) & ~F.col("_bad")).select("batch_id", "claim_id")
 
 
-def _keys(df: DataFrame, flag: str) -> DataFrame:
-    return df.select("batch_id", "claim_id").withColumn(flag, F.lit(True))
-
-
 def inject_quality_defects(claims: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Return (defect-planted claims, planted counts per batch).
 
-    ``claims`` must be unique per (batch_id, claim_id), e.g. Silver claims.
+    ``claims`` must be unique per (batch_id, claim_id), e.g. Silver claims.  Rows
+    are drawn from a stored table of their keys.  The drawn keys, a few in a
+    hundred, are stored too, and meet the claims in one join.
     """
-    n = claims.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if((F.col("claim_type") == "inpatient") & F.col("service_date").isNotNull()).alias("_i"),
-    )
+    dated = (F.col("claim_type") == "inpatient") & F.col("service_date").isNotNull()
+    keys = materialize(claims.select("batch_id", "claim_id", F.coalesce(dated, F.lit(False)).alias("_dated")), "claim-keys")
+    n = materialize(keys.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n"), F.count_if("_dated").alias("_i")), "batch-sizes")
+
     def size(rate: float) -> Column:
         return exact_size(F.col("_n"), rate)
 
-    missing = sample_by_sizes(claims, n.select("batch_id", size(MISSING_RATE).alias("_k")),
-                              "batch_id", "claim_id", seed + 1)
-    negative = sample_by_sizes(claims, n.select("batch_id", size(NEGATIVE_RATE).alias("_k")),
-                               "batch_id", "claim_id", seed + 2)
-    inpatient = claims.where((F.col("claim_type") == "inpatient") & F.col("service_date").isNotNull())
-    invalid = sample_by_sizes(inpatient, n.select("batch_id", F.least(F.col("_i"), size(INVALID_RATE)).alias("_k")),
-                              "batch_id", "claim_id", seed + 3)
-    marked = (claims.join(_keys(missing, "_m"), ["batch_id", "claim_id"], "left")
-              .join(_keys(negative, "_g"), ["batch_id", "claim_id"], "left")
-              .join(_keys(invalid, "_v"), ["batch_id", "claim_id"], "left"))
-    m, g, v = (F.coalesce(F.col(c), F.lit(False)) for c in ("_m", "_g", "_v"))
-    cols = claims.columns
+    def draw(rows: DataFrame, k: Column, step: int, defect: str) -> DataFrame:
+        drawn = sample_by_sizes(rows, n.select("batch_id", k.alias("_k")), "batch_id", "claim_id", seed + step)
+        return drawn.select("batch_id", "claim_id", F.lit(defect).alias("_defect"))
+
+    defects = materialize(
+        draw(keys, size(MISSING_RATE), 1, "missing").unionByName(draw(keys, size(NEGATIVE_RATE), 2, "negative"))
+        .unionByName(draw(keys.where("_dated"), F.least(F.col("_i"), size(INVALID_RATE)), 3, "invalid"))
+        .groupBy("batch_id", "claim_id").agg(F.collect_set("_defect").alias("_defects")), "planted-defects")
+    clean = keys.join(defects, ["batch_id", "claim_id"], "left_anti")
+    copies = draw(clean, size(DUPLICATE_RATE), 4, "copied").select("batch_id", "claim_id", F.array("_defect").alias("_defects"))
+    marks = materialize(defects.unionByName(copies), "planted-marks")
+
+    marked = claims.join(marks, ["batch_id", "claim_id"], "left")
+    has = lambda defect: F.coalesce(F.array_contains("_defects", defect), F.lit(False))
     paid_type = dict(claims.dtypes)["paid_amount"]
     planted = marked.withColumns({
-        "diagnosis_code": F.when(m, F.lit(None).cast("string")).otherwise(F.col("diagnosis_code")),
-        "diagnosis_description": F.when(m, F.lit(None).cast("string")).otherwise(F.col("diagnosis_description")),
-        "paid_amount": F.when(g, F.lit(NEGATIVE_PAID).cast(paid_type)).otherwise(F.col("paid_amount")),
-        "discharge_date": F.when(v, F.date_sub("service_date", 1)).otherwise(F.col("discharge_date")),
+        "diagnosis_code": F.when(~has("missing"), F.col("diagnosis_code")),
+        "diagnosis_description": F.when(~has("missing"), F.col("diagnosis_description")),
+        "paid_amount": F.when(has("negative"), F.lit(NEGATIVE_PAID).cast(paid_type)).otherwise(F.col("paid_amount")),
+        "discharge_date": F.when(has("invalid"), F.date_sub("service_date", 1)).otherwise(F.col("discharge_date")),
+        "_copy": F.explode(F.when(has("copied"), F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))),
     })
-    clean = planted.where(~(m | g | v)).select(*cols)
-    dups = sample_by_sizes(clean, n.select("batch_id", size(DUPLICATE_RATE).alias("_k")),
-                           "batch_id", "claim_id", seed + 4)
-    out = planted.select(*cols).unionByName(dups)
-    counts = n.join(clean.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_clean")), "batch_id", "left").select(
+    counts = n.join(defects.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_marked")), "batch_id", "left").select(
         "batch_id",
         F.col("_n").cast("bigint").alias("input_rows"),
         size(MISSING_RATE).alias("missing_diagnosis_code"),
@@ -85,9 +85,15 @@ def inject_quality_defects(claims: DataFrame, seed: int = 42) -> tuple[DataFrame
         F.least(F.col("_i"), size(INVALID_RATE)).cast("bigint").alias("invalid_discharge_date"),
         size(DUPLICATE_RATE).alias("duplicate_claim_rows"),
         (F.col("_n") + size(DUPLICATE_RATE)).cast("bigint").alias("output_rows"),
-        F.coalesce(F.col("_clean"), F.lit(0)).alias("_clean"),
+        (F.col("_n") - F.coalesce("_marked", F.lit(0))).alias("_clean"),
     )
-    return out, counts
+    return planted.select(*claims.columns), counts
+
+
+def as_delivered(claims: DataFrame) -> DataFrame:
+    """Silver claims in the form that senders deliver: amounts in dollars, nothing derived."""
+    amounts = {f.name: F.col(f.name).cast(f.dataType) for f in CLAIMS.fields if f.dataType.typeName() == "double"}
+    return claims.withColumns(amounts).drop(*DERIVED)
 
 
 def check_enough_clean(counts: DataFrame) -> DataFrame:
@@ -99,9 +105,11 @@ def check_enough_clean(counts: DataFrame) -> DataFrame:
 
 
 def stamp_expected(counts: DataFrame, now: dt.datetime) -> DataFrame:
-    """The planted counts as a manifest's expected figures."""
+    """The planted counts as the manifest of a delivery that brings only claims."""
+    none = F.lit(0).cast("bigint")
     return counts.select(
-        "batch_id", F.lit(now).cast("timestamp").alias("created_at_utc"),
+        "batch_id", F.lit(now).cast("timestamp").alias("created_at_utc"), F.lit("planted defects").alias("source_system"),
+        none.alias("patients_rows"), none.alias("providers_rows"),
         F.col("output_rows").alias("claims_rows_including_duplicates"),
         F.col("missing_diagnosis_code").alias("expected_missing_diagnosis_code"),
         F.col("negative_paid_amount").alias("expected_negative_paid_amount"),

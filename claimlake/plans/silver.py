@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.rules import missing_diagnosis, negative_paid, invalid_discharge
 from claimlake.operators import cleanse
+from claimlake.operators.cleanse import DERIVED
 from claimlake.operators.dedup import keep_earliest, keep_first
 from claimlake.operators.references import reference_counts, unknown_keys
 from claimlake.session import materialize as _materialize
 from claimlake.sources.tables import ORDER_COLS
 
-DERIVED = ("service_year", "service_month", "length_of_stay_days")
-
 
 @dataclass
 class Silver:

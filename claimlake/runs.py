@@ -31,7 +31,7 @@ from claimlake.plans.silver import bronze_to_silver as _bronze_to_silver
 from claimlake.plans.silver import held_claims, impute_counts, lenient_silver, reference_check, tag_claims
 from claimlake.session import checkpoint_dir, materialize, new_run_root
 from claimlake.sources import lake
-from claimlake.sources.tables import ORDER_COLS, Delivery, load_delivery, strip_order
+from claimlake.sources.tables import ORDER_COLS, Delivery, load_delivery, read_claims, read_table, strip_order
 from claimlake.streaming import jobs
 
 AS_OF = dt.date(2025, 1, 1)
@@ -431,18 +431,40 @@ def clean_claim_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return defects.clean_claim_rows(Context(spark, data_dir).d.claims)
 
 
+def _plant_defects(c: Context, seed: int) -> tuple[str, DataFrame]:
+    """Store claims with planted defects, and their counts as a manifest, as a
+    delivery of its own. Returns its folder and the counts."""
+    claims, counts = defects.inject_quality_defects(c.silver.claims, seed)
+    counts = defects.check_enough_clean(materialize(counts, "planted-counts"))
+    root = new_run_root(c.spark, "planted")
+    defects.as_delivered(claims).write.parquet(f"{root}/claims.parquet")
+    defects.stamp_expected(counts, c.now).write.parquet(f"{root}/batch_manifests.parquet")
+    return root, counts
+
+
 def inject_quality_defects(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Planted defect counts per batch over published Silver claims.
 
     Writes the claims with the defects, and the counts as expected figures of a
     manifest.
     """
+    return _plant_defects(Context(spark, data_dir, columns=None), seed)[1]
+
+
+def planted_defects_run(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Plant defects, then profile the stored claims and clean them into Silver as
+    if newly delivered: per batch, whether every defect was found, and how it
+    was handled."""
     c = Context(spark, data_dir, columns=None)
-    claims, counts = defects.inject_quality_defects(c.silver.claims, seed)
-    counts = materialize(counts, "planted-counts")
-    enough = defects.check_enough_clean(counts)
-    _save(spark, "planted", {"claims": claims, "batch_manifests": defects.stamp_expected(enough, c.now)})
-    return enough
+    root, _ = _plant_defects(c, seed)
+    claims, manifests = read_claims(spark, f"{root}/claims.parquet"), read_table(spark, f"{root}/batch_manifests.parquet", "batch_manifests")
+    profile = quality.quality_profile(claims, c.d.patients, c.d.providers)
+    found = quality.reconcile_expected_issues(profile, manifests).groupBy("batch_id").agg(F.bool_and("matches_expected").alias("defects_reconciled"))
+    silver = _bronze_to_silver(claims, c.d.patients, c.d.providers, c.now, materialize=True)
+    saved = _save(spark, "planted-silver", {"claims": silver.claims, "quarantine_claims": silver.quarantine, "audit": silver.audit})
+    return saved["audit"].join(found, "batch_id").select(
+        "batch_id", "input_claim_rows", "defects_reconciled", "duplicate_claim_rows_removed", "invalid_claim_rows_quarantined",
+        "missing_diagnosis_imputed", "silver_claim_rows_published")
 
 
 # History across batches ----------------------------------------------------
