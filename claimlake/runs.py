@@ -26,7 +26,7 @@ from claimlake.operators.duplicates import duplicate_keys, exact_duplicate_rows,
 from claimlake.operators.quantiles import approx_percentile
 from claimlake.operators.references import orphan_rows
 from claimlake.operators.sampling import sample_exact
-from claimlake.plans import cohorts, current_store, gold, history, quality, reports, stages, utilization
+from claimlake.plans import cohorts, cost_model, current_store, gold, history, quality, reports, stages, utilization
 from claimlake.plans.silver import bronze_to_silver as _bronze_to_silver
 from claimlake.plans.silver import held_claims, impute_counts, lenient_silver, reference_check, tag_claims
 from claimlake.session import checkpoint_dir, materialize, new_run_root
@@ -536,6 +536,16 @@ def repeated_service_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     return utilization.repeated_service_billing(Context(spark, data_dir, (*KPI_COLUMNS, "procedure_code")).current("procedure_code"))
 
 
+def high_cost_patient_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each patient of a feed's latest batch is to be high-cost in the next.
+
+    Writes the scores and how well the model did on the batch before.
+    """
+    c = Context(spark, data_dir)
+    model = cost_model.high_cost_patient_model(materialize(cost_model.labelled_patients(c.patient(), c.d.manifests), "labelled-patients"))
+    return _save(spark, "cost-model", {"scores": model.scores, "evaluation": model.evaluation})["scores"]
+
+
 # Stage jobs: each call runs in a fresh folder under the lake root ----------
 
 def _stage_context(spark: SparkSession, data_dir: str, name: str):
