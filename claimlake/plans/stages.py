@@ -95,17 +95,26 @@ def land_raw(spark: SparkSession, delivery: Delivery, root: str, now: dt.datetim
     """Write every delivered batch not yet in Raw, once, and a landing manifest.
 
     Each table is landed for itself: a batch may bring only patients, or bring
-    them after its claims.
+    them after its claims.  A batch that Raw has already is left as it is and
+    named as skipped; with ``refuse`` it is an error, raised once all others
+    have landed.
 
     Claims keep their delivery order as two stored columns, so "first in
     file order" survives any later re-partitioning of the layer.
     """
     run_id = run_id or new_run_id(now)
     delivered = {t: getattr(delivery, t) for t in LANDED if getattr(delivery, t) is not None}
-    pending = {t: _pending(spark, df, root, "raw", refuse, table=NAMES.get(t, t)) for t, df in delivered.items()}
+    pending = {t: _pending(spark, df, root, "raw", False, table=NAMES.get(t, t)) for t, df in delivered.items()}
     res = _result("raw", run_id, pending)
-    if not res.done:
-        return res
+    if res.done:
+        res.report = _land(spark, root, run_id, pending, now)
+    if refuse:
+        again = sorted({b for _, _, old in pending.values() for b in old})
+        lake.refuse_finished(again, again, "raw")
+    return res
+
+
+def _land(spark: SparkSession, root: str, run_id: str, pending: dict[str, tuple], now: dt.datetime) -> DataFrame:
     for t, (df, todo, _) in pending.items():
         if todo:
             lake.write_batches(df, root, "raw", NAMES.get(t, t), run_id)
@@ -113,9 +122,7 @@ def land_raw(spark: SparkSession, delivery: Delivery, root: str, now: dt.datetim
         _counts(_written(spark, root, "raw", NAMES.get(t, t), run_id), NAMES.get(t, t)) for t, (_, todo, _) in pending.items() if todo))
     report = stamp(report, "raw_landed_at_utc", now).select("batch_id", "table_name", "row_count", "raw_landed_at_utc")
     lake.write_audit(report, root, "raw", run_id)
-    report = report.where(F.col("table_name").isin(*TABLES))
-    res.report = report
-    return res
+    return report.where(F.col("table_name").isin(*TABLES))
 
 
 def _raw(spark: SparkSession, root: str, table: str, stage: str = "raw") -> DataFrame | None:

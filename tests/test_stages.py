@@ -121,3 +121,40 @@ def test_late_patients_release_a_withheld_batch(spark, tmp_path):
     stages.export_gold_csv(spark, root, str(tmp_path / "csv"), NOW)
     diagnosis = stages.read_export(spark, str(tmp_path / "csv"), "diagnosis_cost_utilization").first()
     assert diagnosis.diagnosis_description == stages.gold_table(spark, root, "diagnosis_cost_utilization").first().diagnosis_description
+
+
+def test_bronze_keeps_every_row_and_batches_read_back(spark, delivery, full_run):
+    root, _ = full_run
+    tables = {"claims": delivery.claims, "patients": delivery.patients, "providers": delivery.providers}
+    delivered = {(r.batch_id, t): r["count"] for t, df in tables.items() for r in df.groupBy("batch_id").count().collect()}
+    audit = lake.read_audit(spark, root, "bronze").collect()
+    assert {(r.batch_id, r.table_name): (r.raw_rows, r.bronze_rows) for r in audit} == {k: (n, n) for k, n in delivered.items()}
+    batch = min(b for b, t in delivered if t == "claims")
+    one = lake.read_batch(spark, root, "bronze", "claims", "bronze", batch)
+    assert same(one.select(delivery.claims.columns), delivery.claims.where(F.col("batch_id") == batch))
+    with pytest.raises(FileNotFoundError):
+        lake.read_batch(spark, root, "silver", "claims", "silver", "20231201_f000")
+
+
+def test_catalog_tables_hold_the_committed_layers(spark, full_run):
+    root, _ = full_run
+    counts = {r.table_name: r.row_count for r in stages.publish_catalog(spark, root, "catalog_test", NOW).collect()}
+    silver = stages.silver_claims(spark, root)
+    assert counts["silver_claims"] == silver.count()
+    assert same(lake.catalog_table(spark, "catalog_test", "silver_claims").select(silver.columns), silver)
+
+
+def test_landing_again_fails_for_that_batch_only(spark, tmp_path):
+    """Without manifests, every batch fails the quality gate."""
+    root = str(tmp_path / "lake")
+    old = claim("C1", "PT1", "PR1", "professional", "2024-01-10")
+    first = write_delivery(spark, str(tmp_path / "a"), [old], [patient("PT1")], [provider("PR1")])
+    stages.land_raw(spark, first, root, NOW)
+    changed = claim("C1", "PT1", "PR1", "professional", "2024-01-10", paid=1.0)
+    both = write_delivery(spark, str(tmp_path / "b"), [changed, claim("C2", "PT1", "PR1", "professional", "2024-01-10", batch="20240501_f000")], [patient("PT1")], [provider("PR1")])
+    with pytest.raises(lake.BatchExistsError, match="20240401_f000"):
+        stages.land_raw(spark, both, root, NOW, refuse=True)
+    raw = lake.read_committed(spark, root, "raw", "claims", "raw")
+    assert {(r.claim_id, r.paid_amount) for r in raw.collect()} == {("C1", 50.0), ("C2", 50.0)}
+    stages.profile_raw(spark, root, NOW)
+    assert {(r.batch_id, r.quality_gate_passed) for r in lake.read_audit(spark, root, "profile").collect()} == {("20240401_f000", False), ("20240501_f000", False)}
