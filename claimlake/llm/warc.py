@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from claimlake.llm.tables import written
 
 FRAME_BYTES, FILE_BYTES = 1 << 20, 64 << 20
+#: Frames that one task reads.
+FRAMES = 64
 #: Marks of the seekable format: a skippable frame, and the end of its seek table.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -164,9 +166,10 @@ def parse_record(data: bytes, at: int) -> tuple[dict, int]:
 
 
 def read_archive(index: DataFrame) -> DataFrame:
-    """Every record of the files that ``index`` names, with its payload.
+    """Every record of the frames that ``index`` names, with its payload.
 
-    The frames are found by the files' seek tables. A response's size and
+    Frames are read on their own, dealt out over as many tasks as keep all cores
+    busy, FRAMES to a task if there are more. A response's size and
     digest are those of the payload as read; a revisit gives the size and
     digest of the payload it refers to, and no payload.
     """
@@ -174,12 +177,13 @@ def read_archive(index: DataFrame) -> DataFrame:
         schema = pa.schema([(c, pa.string()) for c in ("record_id", "url", "record_type", "refers_to")] + [
             ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
         for batch in batches:
-            for file in batch.column("file").to_pylist():
-                for start, size in frames(file):
-                    data, at, rows = read_frame(file, start, size), 0, []
-                    while at < len(data):
-                        row, at = parse_record(data, at)
-                        rows.append(row)
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return index.select("file").distinct().mapInArrow(read, RECORDS)
+            for file, start, size in zip(*(c.to_pylist() for c in batch.columns)):
+                data, at, rows = read_frame(file, start, size), 0, []
+                while at < len(data):
+                    row, at = parse_record(data, at)
+                    rows.append(row)
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+    frame = index.select("file", "frame_start", "frame_size").distinct()
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, frame.count() // FRAMES)
+    return frame.repartition(tasks).mapInArrow(read, RECORDS)

@@ -2,12 +2,13 @@
 
 import base64
 import hashlib
+import time
 
 import pytest
 
 from claimlake.llm.html_text import extract_main_text, main_text
 from claimlake.llm.url_reputation import filter_urls, url_host
-from claimlake.llm.warc import parse_record, read_archive, read_frame, write_archive
+from claimlake.llm.warc import frames, parse_record, read_archive, read_frame, write_archive
 from pyspark.sql import functions as F
 
 PAGES = "page_id long, url string, html string"
@@ -27,12 +28,22 @@ LONG = "One, two and three words of a story, told at some length. " * 4
     (f"<article><p>a <span class=ad>buy</span> b</p><p>{LONG}</p></article>", f"a\n\nb\n\n{LONG.strip()}"),
     (f"<div><h1>Title</h1><div class=body><p>{LONG * 9}</p></div><h2>More</h2><section>Short.</section><ul><li><a>x</a></ul></div>",
      f"Title\n\n{(LONG * 9).strip()}\n\nMore\n\nShort."),
+    (f"<main><h1>Title</h1><article><p>{LONG}</p></article><ul><li><a href=x>Other</a></ul></main>", f"Title\n\n{LONG.strip()}"),
+    ("<main><article><p>One.</p></article><article><p>Two.</p></article></main>", "One.\n\nTwo."),
+    (f"<article><p>Start.</p><section class='related-work'><p>{LONG * 2}</p></section><div class=related><a href=x>{LONG * 2}</a></div></article>",
+     f"Start.\n\n{(LONG * 2).strip()}"),
     (f"<div><h1>Title</h1><div><div>{LONG}</div></div></div>", f"Title\n\n{LONG.strip()}"),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
 
 
+def test_deep_nesting_takes_time_in_proportion():
+    start = time.process_time()
+    assert main_text("<div>x" * 50_000 + "</i>" * 50_000).startswith("x\n\nx")
+    assert time.process_time() - start < 20
+
+
 def test_extraction_keeps_every_row(spark):
     pages = spark.createDataFrame([(None, None, None), (1, "u", "<p>a</p>"), (1, "u", "<p>a</p>")], PAGES)
     assert sorted((r.page_id or 0, r.text) for r in extract_main_text(pages).collect()) == [(0, ""), (1, "a"), (1, "a")]
@@ -66,5 +77,8 @@ def test_archive_round_trip(spark, tmp_path):
     for row in index.collect():  # one record, by its place in its frame
         record, _ = parse_record(read_frame(row.file, row.frame_start, row.frame_size), row.offset)
         assert record["record_id"] == row.record_id
+    for file, places in index.groupBy("file").agg(F.collect_set(F.struct("frame_start", "frame_size"))).collect():
+        assert frames(file) == sorted(map(tuple, places))  # the file's own seek table
+    assert read_archive(index).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism > 1
     small = write_archive(pages, str(tmp_path / "small"), least_bytes=5)
     assert {r.record_id for r in read_archive(small).where("refers_to is not null").collect()} == {"urn:page:9", "urn:page:6"}
