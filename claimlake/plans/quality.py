@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlake.functions.money import MONEY, sum_money, to_money
 from claimlake.functions.rules import invalid_discharge, missing_diagnosis, negative_paid
 from claimlake.functions.text import normalize_lower, title_label
+from claimlake.operators.cleanse import AMOUNTS
 from claimlake.operators.duplicates import exact_duplicate_rows
 from claimlake.operators.references import unknown_counts
 from claimlake.sources.schemas import EXPECTED_ISSUES
@@ -148,3 +150,33 @@ def batch_drift(claims: DataFrame, manifests: DataFrame, columns=MAKE_UP) -> Dat
     keys = ["batch_id", "column_name", "previous_batch_id"]
     apart = shares.where("batch_id is not null and previous_batch_id is not null").groupBy(*keys, "value").agg(F.abs(F.sum("share")).alias("_apart"))
     return apart.groupBy(*keys).agg((F.sum("_apart") / 2).alias("drift"))
+
+
+def _amounts_as_cents(df: DataFrame) -> DataFrame:
+    return df.withColumns({c: to_money(F.col(c).cast("double")) if kind == "double" else F.col(c).cast(MONEY)
+                           for c, kind in df.dtypes if c in AMOUNTS})
+
+
+def compare_versions(first: DataFrame, second: DataFrame, keys: tuple[str, ...] = ("batch_id", "claim_id")) -> DataFrame:
+    """Claims that only one of two Silver tables holds, or whose rows differ.
+
+    Both tables are unique by ``keys``. ``changed_columns`` names what differs, in
+    the first table's order; NULL equals NULL, and amounts are compared in cents
+    with NaN as NULL. Claims not listed are equal, so the listed amounts explain
+    the whole difference between the paid totals.
+    """
+    values = [c for c in first.columns if c not in keys]
+    sides = [_amounts_as_cents(df).select(*keys, F.struct(*values).alias(name)) for df, name in ((first, "_1"), (second, "_2"))]
+    both = sides[0].join(sides[1], list(keys), "full_outer")
+    found = F.when(F.col("_2").isNull(), "first").when(F.col("_1").isNull(), "second").otherwise("both")
+    changed = F.concat_ws(";", *[F.when(~F.col(f"_1.{c}").eqNullSafe(F.col(f"_2.{c}")), F.lit(c)) for c in values])
+    rows = both.withColumns({"found_in": found, "changed_columns": F.when(found == "both", changed)})
+    return rows.where("found_in <> 'both' or changed_columns <> ''").select(
+        *keys, "found_in", "changed_columns", F.col("_1.paid_amount").alias("first_paid_amount"), F.col("_2.paid_amount").alias("second_paid_amount"))
+
+
+def version_totals(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Claims and paid total of two Silver tables per batch."""
+    parts = [_amounts_as_cents(df).groupBy("batch_id").agg(F.count(F.lit(1)).alias(f"{name}_claim_count"), sum_money("paid_amount").alias(f"{name}_paid_amount"))
+             for df, name in ((first, "first"), (second, "second"))]
+    return parts[0].join(parts[1], "batch_id", "full_outer").fillna(0)

@@ -296,13 +296,15 @@ CURRENT_PROVIDERS_SQL = f"""WITH {CURRENT_PROVIDERS}
 SELECT c.provider_id, c.provider_name, c.specialty, c.state, c.synthetic_npi, c.batch_id, v.versions
 FROM _cur_prov c JOIN (SELECT provider_id, count(DISTINCT batch_id) AS versions FROM providers GROUP BY provider_id) v USING (provider_id)"""
 
-PATIENT_AGE_YEARS_SQL = f"""WITH {CURRENT_PATIENTS}
-SELECT patient_id, date_of_birth, CAST(floor(({AS_OF_SQL} - date_of_birth) / 365) AS BIGINT) AS age_days365,
-  CAST(date_diff('year', date_of_birth, {AS_OF_SQL})
+AGE_CALENDAR = f"""CAST(date_diff('year', date_of_birth, {AS_OF_SQL})
        - CASE WHEN (month({AS_OF_SQL}), day({AS_OF_SQL})) < (month(date_of_birth), day(date_of_birth))
                    AND NOT (day({AS_OF_SQL}) = day(last_day({AS_OF_SQL})) AND day(date_of_birth) = day(last_day(date_of_birth))
                             AND month({AS_OF_SQL}) = month(date_of_birth))
-              THEN 1 ELSE 0 END AS BIGINT) AS age_calendar
+              THEN 1 ELSE 0 END AS BIGINT)"""
+
+PATIENT_AGE_YEARS_SQL = f"""WITH {CURRENT_PATIENTS}
+SELECT patient_id, date_of_birth, CAST(floor(({AS_OF_SQL} - date_of_birth) / 365) AS BIGINT) AS age_days365,
+  {AGE_CALENDAR} AS age_calendar
 FROM _cur_pat"""
 
 _CURRENT = """_current AS (SELECT * FROM _silver QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY batch_id DESC) = 1)"""
@@ -454,3 +456,30 @@ SELECT batch_id, claim_id, patient_id, provider_id, claim_type, service_date,
        CASE WHEN {blank('diagnosis_code')} THEN 'UNKNOWN' ELSE diagnosis_code END AS diagnosis_code,
        paid_amount, claim_status, hold_reason, hold_reason IS NULL AS released
 FROM _held"""
+
+#: All columns but patient_key, which depends on a secret.
+SHAREABLE_CLAIMS_SQL = with_current(f""",
+_person AS (SELECT patient_id, {AGE_CALENDAR} AS age, nullif(upper({strip('gender')}), '') AS gender, nullif(upper({strip('state')}), '') AS state
+            FROM _cur_pat WHERE patient_id IN (SELECT patient_id FROM _current)),
+_group AS (SELECT patient_id, gender, state, CASE WHEN age >= 90 THEN '90+' WHEN age >= 0 THEN (age // 10 * 10) || '-' || (age // 10 * 10 + 9) END AS age_group
+           FROM _person),
+_sized AS (SELECT *, count(*) OVER (PARTITION BY age_group, gender, state) >= 11 AS _shown FROM _group)
+SELECT CASE WHEN _shown THEN age_group END AS age_group, CASE WHEN _shown THEN gender END AS gender, CASE WHEN _shown THEN state END AS state,
+       CAST(year(service_date) AS INTEGER) AS service_year, claim_type, diagnosis_code, paid_amount
+FROM _current LEFT JOIN _sized USING (patient_id)""")
+
+_COMPARED = ("patient_id", "provider_id", "payer", "claim_type", "service_date", "admission_date", "discharge_date", "diagnosis_code",
+             "diagnosis_description", "procedure_code", "billed_amount", "allowed_amount", "paid_amount", "claim_status", "place_of_service",
+             "source_file_name", "ingestion_timestamp_utc", "service_year", "service_month", "length_of_stay_days")
+
+COMPARE_SILVER_VERSIONS_SQL = f"""WITH _lenient AS (
+  SELECT * REPLACE ({money('billed_amount')} AS billed_amount, {money('allowed_amount')} AS allowed_amount, {money('paid_amount')} AS paid_amount)
+  FROM ({LENIENT_BRONZE_TO_SILVER_SQL})),
+_strict AS ({BRONZE_TO_SILVER_SQL}),
+_rows AS (SELECT coalesce(a.batch_id, b.batch_id) AS batch_id, coalesce(a.claim_id, b.claim_id) AS claim_id,
+  CASE WHEN b.claim_id IS NULL THEN 'first' WHEN a.claim_id IS NULL THEN 'second' ELSE 'both' END AS found_in,
+  concat_ws(';', {", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _COMPARED)}) AS changed,
+  a.paid_amount AS first_paid_amount, b.paid_amount AS second_paid_amount
+  FROM _strict a FULL JOIN _lenient b ON a.batch_id = b.batch_id AND a.claim_id = b.claim_id)
+SELECT batch_id, claim_id, found_in, CASE WHEN found_in = 'both' THEN changed END AS changed_columns, first_paid_amount, second_paid_amount
+FROM _rows WHERE found_in <> 'both' OR changed <> ''"""

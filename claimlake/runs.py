@@ -9,6 +9,7 @@ These are the entry points a scheduler or notebook calls; the logic lives in
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from claimlake.operators.duplicates import duplicate_keys, exact_duplicate_rows,
 from claimlake.operators.quantiles import approx_percentile
 from claimlake.operators.references import orphan_rows
 from claimlake.operators.sampling import sample_exact
-from claimlake.plans import cohorts, cost_model, current_store, gold, history, quality, reports, stages, utilization
+from claimlake.plans import cohorts, cost_model, current_store, gold, history, quality, reports, sharing, stages, utilization
 from claimlake.plans.silver import bronze_to_silver as _bronze_to_silver
 from claimlake.plans.silver import held_claims, impute_counts, lenient_silver, reference_check, tag_claims
 from claimlake.session import checkpoint_dir, materialize, new_run_root
@@ -346,6 +347,17 @@ def lenient_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return _save(spark, "lenient-silver", {"claims": published, "quarantine_claims": quarantined})["claims"]
 
 
+def compare_silver_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the strict and the lenient Silver differ, claim by claim.
+
+    Writes both tables' claim counts and paid totals per batch as well.
+    """
+    c = Context(spark, data_dir, columns=None)
+    strict, lenient = c.silver.claims, materialize(lenient_silver(c.d.claims, c.now)[0], "lenient-claims")
+    return _save(spark, "silver-versions", {
+        "differences": quality.compare_versions(strict, lenient), "totals": quality.version_totals(strict, lenient)})["differences"]
+
+
 # Dimensions ----------------------------------------------------------------
 
 def current_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -536,6 +548,18 @@ def repeated_service_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     return utilization.repeated_service_billing(Context(spark, data_dir, (*KPI_COLUMNS, "procedure_code")).current("procedure_code"))
 
 
+def shareable_claims(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """The current claims without what points to a person, stored for sharing.
+
+    Patient keys depend on ``secret`` or, without it, on the session's setting
+    ``claimlake.share.secret``. Without either they are new in every run.
+    """
+    c = Context(spark, data_dir)
+    secret = secret or spark.conf.get("claimlake.share.secret", None) or secrets.token_hex(32)
+    shared = sharing.shareable_claims(materialize(c.current(), "current-claims"), c.d.patients, secret, c.as_of)
+    return _save(spark, "share", {"claims": shared})["claims"]
+
+
 def high_cost_patient_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each patient of a feed's latest batch is to be high-cost in the next.
 

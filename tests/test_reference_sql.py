@@ -66,6 +66,8 @@ CASES = {
     "batch_drift": (runs.batch_drift, sql.BATCH_DRIFT_SQL),
     "provider_cost_index": (runs.provider_cost_index, sql.PROVIDER_COST_INDEX_SQL),
     "repeated_service_billing": (runs.repeated_service_billing, sql.REPEATED_SERVICE_BILLING_SQL),
+    "compare_silver_versions": (runs.compare_silver_versions, sql.COMPARE_SILVER_VERSIONS_SQL),
+    "shareable_claims": (lambda spark, folder: runs.shareable_claims(spark, folder).drop("patient_key"), sql.SHAREABLE_CLAIMS_SQL),
     "lenient_bronze_to_silver": (runs.lenient_bronze_to_silver, sql.LENIENT_BRONZE_TO_SILVER_SQL),
 }
 
@@ -80,3 +82,10 @@ def test_matches_reference_sql_small(spark, small_dir, name):
 def test_matches_reference_sql_odd(spark, odd_dir, name):
     fn, statement = CASES[name]
     assert diff(fn(spark, odd_dir), duck(odd_dir), statement) is None
+
+
+def test_patient_keys_depend_on_the_secret(spark, small_dir):
+    one, again, other = ({r.patient_key for r in runs.shareable_claims(spark, small_dir, secret).select("patient_key").distinct().collect()}
+                         for secret in ("made-up secret", "made-up secret", "another one"))
+    assert one == again and not one & other
+    assert len(one) == runs.cumulative_silver_claims(spark, small_dir).select("patient_id").distinct().count()
