@@ -483,3 +483,11 @@ _rows AS (SELECT coalesce(a.batch_id, b.batch_id) AS batch_id, coalesce(a.claim_
   FROM _strict a FULL JOIN _lenient b ON a.batch_id = b.batch_id AND a.claim_id = b.claim_id)
 SELECT batch_id, claim_id, found_in, CASE WHEN found_in = 'both' THEN changed END AS changed_columns, first_paid_amount, second_paid_amount
 FROM _rows WHERE found_in <> 'both' OR changed <> ''"""
+
+WITHDRAW_FAILED_BATCHES_SQL = with_current(f""",
+_failed AS (SELECT batch_id FROM ({QUALITY_GATE_SQL}) WHERE NOT quality_gate_passed),
+_stay AS (SELECT * FROM _silver WHERE batch_id NOT IN (SELECT batch_id FROM _failed)
+          QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY batch_id DESC) = 1)
+SELECT c.claim_id, c.batch_id AS withdrawn_batch_id, c.paid_amount AS withdrawn_paid_amount, s.batch_id AS restored_batch_id,
+       s.paid_amount AS restored_paid_amount
+FROM _current c LEFT JOIN _stay s USING (claim_id) WHERE c.batch_id IN (SELECT batch_id FROM _failed)""")

@@ -509,6 +509,26 @@ def current_claims_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_store.merge_log(spark, root)
 
 
+def withdraw_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take back published batches that failed the quality gate: the claims whose
+    current row this changes, with the row that takes its place.
+
+    Rewrites the stored current claims, restates the stored monthly costs and logs
+    the withdrawn batches.
+    """
+    c, root = Context(spark, data_dir), new_run_root(spark, "withdraw")
+    silver = materialize(c.silver.claims.select(*history.CURRENT_CLAIM_COLS, "service_year", "service_month"), "published-claims")
+    batches = [r.batch_id for r in silver.select("batch_id").distinct().collect()]
+    current_store.merge_batches(spark, root, silver, batches, stages.new_run_id())
+    jobs.restate_months(spark, root)
+    failed = [r.batch_id for r in quality_gate(spark, data_dir).where("not quality_gate_passed").select("batch_id").collect()]
+    version = current_store.withdraw_batches(spark, root, silver, failed, stages.new_run_id())
+    jobs.restate_months(spark, root)
+    before, now = current_store.changed_buckets(spark, root, version.number - 1) if version else (None, None)
+    row = lambda df, name: (silver.limit(0) if df is None else df).select("claim_id", F.col("batch_id").alias(f"{name}_batch_id"), F.col("paid_amount").alias(f"{name}_paid_amount"))
+    return row(before, "withdrawn").where(F.col("withdrawn_batch_id").isin(failed)).join(row(now, "restored"), "claim_id", "left")
+
+
 def cumulative_monthly_cost_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = history.merge_current(None, Context(spark, data_dir).silver.claims,
                                 cols=(*history.CURRENT_CLAIM_COLS, "allowed_amount", "service_year", "service_month"))

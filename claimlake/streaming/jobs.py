@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,22 +85,26 @@ def read_state(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
 
 
 def apply_batches(spark: SparkSession, root: str, batches: list[str]) -> None:
-    """Fold newly published Silver batches into the current claims and the monthly totals.
+    """Fold newly published Silver batches into the current claims and the monthly totals."""
+    silver = stages.silver_claims(spark, root).select("claim_id", "batch_id", *MONTH_KEYS, "billed_amount", "paid_amount", "claim_type")
+    current_store.merge_batches(spark, root, silver, batches, stages.new_run_id())
+    restate_months(spark, root)
+
+
+def restate_months(spark: SparkSession, root: str) -> None:
+    """Bring the monthly totals up to the newest version of the current claims.
 
     The totals change by what the rewritten buckets of the current claims hold now
     less what they held before. A late or re-sent claim therefore moves from
     its old month to its new one, and other claims are not read. A run that
-    stopped between the two steps catches up here.
+    stopped after its merge catches up here.
     """
-    silver = stages.silver_claims(spark, root).select("claim_id", "batch_id", *MONTH_KEYS, "billed_amount", "paid_amount", "claim_type")
-    current_store.merge_batches(spark, root, silver, batches, stages.new_run_id())
     state, since = read_state(spark, root)
     before, now = current_store.changed_buckets(spark, root, since)
-    if now is None:
+    parts = [*([] if now is None else [_contrib(now, 1)]), *([] if before is None else [_contrib(before, -1)])]
+    if not parts:
         return
-    delta = _contrib(now, 1)
-    for part in (None if before is None else _contrib(before, -1), state):
-        delta = delta if part is None else delta.unionByName(part)
+    delta = reduce(DataFrame.unionByName, parts if state is None else [*parts, state])
     merged = delta.groupBy(*MONTH_KEYS).agg(
         F.sum("claim_count").cast("bigint").alias("claim_count"),
         F.sum("total_billed_amount").cast("decimal(38,2)").alias("total_billed_amount"),
@@ -108,8 +113,8 @@ def apply_batches(spark: SparkSession, root: str, batches: list[str]) -> None:
     ).where(F.col("claim_count") != 0)
     run_id = stages.new_run_id()
     merged.write.mode("errorifexists").parquet(os.path.join(root, "current", "monthly", f"run={run_id}"))
-    log = current_store.merge_log(spark, root)
-    lake.write_audit(log.where(F.col("version") > since).select("batch_id", "version"), root, STATE, run_id)
+    version = current_store.read_log(spark, root).agg(F.max("version").alias("version"))
+    lake.write_audit(version.withColumn("batch_id", F.lit("all")), root, STATE, run_id)
 
 
 def start_monthly_stream(spark: SparkSession, root: str, checkpoint: str,
