@@ -491,3 +491,22 @@ _stay AS (SELECT * FROM _silver WHERE batch_id NOT IN (SELECT batch_id FROM _fai
 SELECT c.claim_id, c.batch_id AS withdrawn_batch_id, c.paid_amount AS withdrawn_paid_amount, s.batch_id AS restored_batch_id,
        s.paid_amount AS restored_paid_amount
 FROM _current c LEFT JOIN _stay s USING (claim_id) WHERE c.batch_id IN (SELECT batch_id FROM _failed)""")
+
+UNPAID_CLAIMS_ESTIMATE_SQL = f"""WITH {SILVER_CTES},
+_batch AS (SELECT batch_id, source_system, CAST(created_at_utc AS DATE) AS landed, row_number() OVER (PARTITION BY source_system ORDER BY batch_id) AS n
+           FROM batch_manifests WHERE batch_id IN (SELECT batch_id FROM _silver)),
+_version AS (SELECT source_system, n, claim_id, coalesce(paid_amount, 0) AS paid,
+                    (SELECT min(b.n) FROM _batch b WHERE b.source_system = v.source_system AND b.landed > s.service_date) AS period
+             FROM _silver s JOIN _batch v USING (batch_id)),
+_stood AS (SELECT v.source_system, v.period, b.n, v.paid FROM _version v JOIN _batch b ON b.source_system = v.source_system AND b.n >= v.n
+           QUALIFY row_number() OVER (PARTITION BY v.source_system, v.claim_id, b.n ORDER BY v.n DESC) = 1),
+_paid AS (SELECT p.batch_id, p.source_system, p.n AS p, b.n, coalesce(sum(s.paid), 0) AS paid
+          FROM _batch p JOIN _batch b ON b.source_system = p.source_system AND b.n >= p.n
+          LEFT JOIN _stood s ON s.source_system = p.source_system AND s.period = p.n AND s.n = b.n GROUP BY ALL),
+_growth AS (SELECT x.n - x.p AS a, CASE WHEN sum(x.paid) = 0 THEN 1 ELSE CAST(sum(y.paid) AS DOUBLE) / CAST(sum(x.paid) AS DOUBLE) END AS growth
+            FROM _paid x JOIN _paid y ON y.batch_id = x.batch_id AND y.n = x.n + 1 GROUP BY ALL),
+_last AS (SELECT batch_id, source_system, n - p AS age, CAST(paid AS DOUBLE) AS paid FROM _paid
+          QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY n DESC) = 1),
+_expected AS (SELECT *, paid * coalesce((SELECT product(growth) FROM _growth WHERE a >= age), 1) AS expected FROM _last)
+SELECT batch_id, source_system, round(paid, 2) AS paid_to_date, round(expected, 2) AS expected_paid_amount, round(expected - paid, 2) AS unpaid_amount
+FROM _expected"""

@@ -27,7 +27,7 @@ from claimlake.operators.duplicates import duplicate_keys, exact_duplicate_rows,
 from claimlake.operators.quantiles import approx_percentile
 from claimlake.operators.references import orphan_rows
 from claimlake.operators.sampling import sample_exact
-from claimlake.plans import cohorts, cost_model, current_store, gold, history, quality, reports, sharing, stages, utilization
+from claimlake.plans import cohorts, cost_model, current_store, gold, history, quality, reports, reserves, sharing, stages, utilization
 from claimlake.plans.silver import bronze_to_silver as _bronze_to_silver
 from claimlake.plans.silver import held_claims, impute_counts, lenient_silver, reference_check, tag_claims
 from claimlake.session import checkpoint_dir, materialize, new_run_root
@@ -568,6 +568,12 @@ def repeated_service_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     return utilization.repeated_service_billing(Context(spark, data_dir, (*KPI_COLUMNS, "procedure_code")).current("procedure_code"))
 
 
+def unpaid_claims_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is still to be paid for the services of each published batch's period."""
+    c = Context(spark, data_dir)
+    return reserves.unpaid_claims_estimate(c.silver.claims, c.d.manifests)
+
+
 def shareable_claims(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """The current claims without what points to a person, stored for sharing.
 

@@ -69,6 +69,7 @@ CASES = {
     "compare_silver_versions": (runs.compare_silver_versions, sql.COMPARE_SILVER_VERSIONS_SQL),
     "shareable_claims": (lambda spark, folder: runs.shareable_claims(spark, folder).drop("patient_key"), sql.SHAREABLE_CLAIMS_SQL),
     "withdraw_failed_batches": (runs.withdraw_failed_batches, sql.WITHDRAW_FAILED_BATCHES_SQL),
+    "unpaid_claims_estimate": (runs.unpaid_claims_estimate, sql.UNPAID_CLAIMS_ESTIMATE_SQL),
     "lenient_bronze_to_silver": (runs.lenient_bronze_to_silver, sql.LENIENT_BRONZE_TO_SILVER_SQL),
 }
 
