@@ -74,6 +74,26 @@ def test_licences_wrapped_over_lines(spark):
     assert not any(got[i].licenses for i in range(5, len(texts)))
 
 
+def test_licences_that_extend_others(spark):
+    affero = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+              "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    isc = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+           "the above copyright notice and this permission notice appear in all copies.")
+    expected = {
+        "Licensed under CC BY-ND 4.0": ["CC-BY-ND"], "Licensed under CC BY-NC 4.0": ["CC-BY-NC"], "Licensed under CC0 1.0": ["CC0"], "Licensed under CC BY 4.0.": ["CC-BY"], "Licensed under CC BY-NC-SA 4.0": ["CC-BY-NC-SA"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": ["CC-BY-NC-SA"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License.": ["CC-BY-NC"],
+        textwrap.fill(affero, 72): ["AGPL"], affero.replace("Affero", "Lesser"): ["LGPL"], affero.replace("Affero ", ""): ["GPL"], textwrap.fill(isc, 76): ["ISC"],
+        "SPDX-License-Identifier: MIT": ["MIT"], "// SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"], "# SPDX-License-Identifier: GPL-3.0-or-later": ["GPL"],
+        "SPDX-License-Identifier: BSD-3-Clause": ["BSD"], "SPDX-License-Identifier: CC-BY-SA-4.0": ["CC-BY-SA"], "SPDX-License-Identifier: Zlib": [],
+    }
+    found = scan_licenses(docs(spark, [*expected, *(sentence(i) for i in range(10, 200))])).collect()
+    got = {r.doc_id: r.licenses for r in found}
+    assert {text: got[i] for i, text in enumerate(expected)} == expected
+    assert not any(got[i] for i in range(len(expected), len(got)))
+
+
 def test_sample_keeps_its_size_among_like_paragraphs(spark):
     like = spark.range(200_000).selectExpr("id div 10 doc_id", "cast(id % 10 as int) paragraph", "0 part", "array('of the') grams")
     for table in like, like.where("doc_id < 2000"):
