@@ -15,6 +15,8 @@ from claimlake.llm.tables import written
 from claimlake.llm.weak_labels import fit_rules, measure_votes
 
 BUCKETS = 2048
+#: Steps in which the share of sampled documents is set, far more than documents.
+DRAWS = 10**15
 
 #: Letters count by case and digits as one, so that a text's form is learnt, not its words.
 FORM = np.arange(256, dtype=np.uint64)
@@ -105,7 +107,7 @@ def classify_quality(docs: DataFrame, sample: int = 3000, least: float = 0.5) ->
     voted = written(measure_texts(docs).withColumns(votes).select("doc_id", *votes))
     rules = fit_rules(voted, list(votes))
     share = min(1.0, sample / max(voted.count(), 1))
-    drawn = docs.where((F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) < share * 1_000_000) & F.col("doc_id").isNotNull())
+    drawn = docs.where((F.pmod(F.xxhash64("text", "doc_id"), F.lit(DRAWS)) < share * DRAWS) & F.col("doc_id").isNotNull())
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
