@@ -48,8 +48,8 @@ def fit_budget(sizes: list[int], counts: list[int], budget: int) -> list[int]:
     ``budget``, or to the nearest sum below that the search finds.
 
     First a proportional share of every size but for one document, so that
-    there is something to choose, then one more of each, longest first, until
-    at most FIT words are open; these are fitted exactly, by the set of sums
+    there is something to choose, then one more of each, longest first and over
+    again, until at most FIT words are open or only longer documents are left; these are fitted exactly, by the set of sums
     that the documents left over can reach.
     """
     total = sum(s * c for s, c in zip(sizes, counts))
@@ -58,18 +58,22 @@ def fit_budget(sizes: list[int], counts: list[int], budget: int) -> list[int]:
     taken = [max(0, min(c, c * budget // total) - 1) for c in counts]
     open_ = budget - sum(s * t for s, t in zip(sizes, taken))
     longest = sorted(range(len(sizes)), key=lambda i: -sizes[i])
-    for i in longest:
-        if open_ > FIT and 0 < sizes[i] <= open_ and taken[i] < counts[i]:
-            taken[i] += 1
-            open_ -= sizes[i]
+    before = None
+    while open_ > FIT and open_ != before:
+        before = open_
+        for i in longest:
+            if open_ > FIT and 0 < sizes[i] <= open_ and taken[i] < counts[i]:
+                taken[i] += 1
+                open_ -= sizes[i]
     reach, steps, mask = 1, [], (1 << open_ + 1) - 1
     for i in longest:
         left, part = min(counts[i] - taken[i], open_ // sizes[i] if sizes[i] else 0), 1
         while left > 0 and not reach >> open_ & 1:
             n = min(part, left)
-            steps.append((reach, i, n))
-            reach |= reach << n * sizes[i] & mask
-            left, part = left - n, part * 2
+            further = reach | reach << n * sizes[i] & mask
+            if further != reach:
+                steps.append((reach, i, n))
+            reach, left, part = further, left - n, part * 2
     at = reach.bit_length() - 1
     for before, i, n in reversed(steps):
         if not before >> at & 1:

@@ -2,6 +2,7 @@
 
 import random
 import textwrap
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -26,6 +27,20 @@ def test_budget_is_met_exactly_where_it_can_be():
     assert fit_budget([3, 5], [10, 10], 41) in ([2, 7], [7, 4])
 
 
+def test_budget_of_many_lengths_needs_little_memory():
+    rng = random.Random(4)
+    few = [rng.randint(1, 3) for _ in range(25_000)]
+    many = [rng.randint(1, 900) for _ in range(25_000)]
+    tracemalloc.start()
+    for sizes, counts in ((range(1, 25_001), few), (range(1, 25_001), many), (range(2, 50_002, 2), few), (range(30_000, 55_000), few)):
+        budget = sum(s * c for s, c in zip(sizes, counts)) // 2 | 1
+        taken = fit_budget(list(sizes), counts, budget)
+        assert all(0 <= t <= c for t, c in zip(taken, counts))
+        assert 0 <= budget - sum(s * t for s, t in zip(sizes, taken)) <= (sizes[0] if sizes[0] > 2 else 1)
+    assert tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+
+
 def test_sources_meet_their_targets(spark):
     rng = random.Random(3)
     table = docs(spark, [(i, sentence(i, rng.randint(1, 60))) for i in range(900)], "a")
