@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from claimlake.llm.byte_bpe import ByteBpe, encode_texts
-from claimlake.llm.fingerprints import anchors, fingerprint, likeness, pair_with_next
+from claimlake.llm.fingerprints import ANCHORS, anchors, fingerprint, likeness, pair_with_next
 from tests.llm.texts import ODD, docs, sentence
 
 
@@ -44,7 +44,7 @@ def test_table_of_odd_and_long_texts(spark, rank_file):
 def test_anchors_depend_on_nearby_words_only(spark):
     passage = sentence(5, 50)
     table = docs(spark, [passage, f"{sentence(6, 20)} {passage} {sentence(7, 30)}"])
-    one, two = ({(a.hash, a.word) for a in r[0]} for r in table.orderBy("doc_id").select(anchors(F.col("text"))).collect())
+    one, two = ({divmod(a, 2**32) for a in r[0]} for r in table.orderBy("doc_id").select(anchors(F.col("text"))).collect())
     inner = {(h, w) for h, w in one if 1 < w < 50}
     assert inner and {(h, w + 20) for h, w in inner} <= two
 
@@ -58,6 +58,34 @@ def test_likeness_of_equal_edited_and_other_texts(spark):
     assert 0.3 < edited < 0.7
 
 
+def test_likeness_by_plain_counting(spark):
+    rng = random.Random(4)
+    passages = [sentence(i, 6) for i in range(150)]
+    some, moved = passages[:], passages[50:] + passages[:50]
+    rng.shuffle(some)
+    whole = " ".join(passages)
+    pairs = [(whole, " ".join(some)), (whole, " ".join(moved)), (whole, f"{sentence(200, 40)} {whole}"), (whole, whole.replace(" ", " x ", 30)),
+             (whole, f"{whole} {whole}"), ("a b c", "a b c d"), ("a b c", "d"), (whole, passages[70])]
+    table = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string").select(
+        "i", fingerprint(F.col("a")).alias("a"), fingerprint(F.col("b")).alias("b"))
+    got = {}
+    for r in table.select("*", likeness(F.col("a"), F.col("b")).alias("l"), likeness(F.col("b"), F.col("b")).alias("same")).collect():
+        a, b = (dict(divmod(x, 2**32) for x in prints) for prints in (r.a, r.b))
+        least = sorted(a.keys() | b.keys())[:ANCHORS]
+        shared = sorted((a[h], b[h]) for h in least if h in a and h in b)
+        near = lambda x, y: abs((x[0] - y[0]) - (x[1] - y[1])) * 8 <= abs(x[0] - y[0])
+        fit = [x for x, before, after in zip(shared, [(0, 0), *shared], [*shared[1:], None]) if near(x, before) or after and near(x, after)]
+        assert (r.l, r.same) == (len(fit) / len(least), 1.0)
+        got[r.i] = r.l, len(shared) / len(least)
+    assert got[0][0] < 0.5 * got[0][1]  # the same passages in another order
+    assert all(got[i][0] > 0.8 for i in (1, 2, 3, 4))
+
+
+def test_every_character_of_a_long_word_counts(spark):
+    table = docs(spark, [f"a {'xyz' * 20} b c", "中ab " + "d" * 40, "e" * 41])
+    assert [len(r[0]) > 20 for r in table.orderBy("doc_id").select(anchors(F.col("text"))).collect()] == [True, False, True]
+
+
 def test_likeness_without_blanks_and_of_single_words(spark):
     # Made-up runs of Chinese and Thai characters and of letters, without meaning.
     def run(seed, first, count, n=900):
