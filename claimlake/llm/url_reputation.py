@@ -1,7 +1,8 @@
 """Filter URLs by listed rules and by the reputation of their hosts.
 
-A host's share of bad pages is estimated with a beta prior centred on its
-registered domain, the domain's on its suffix, and the suffix's on all pages.
+A host's share of bad pages is estimated with a beta prior centred on the rest
+of its registered domain, the domain's on the rest of its suffix, and the
+suffix's on all other pages.
 How strongly each level is drawn to the one above is learnt from how much the
 groups of that level differ.
 """
@@ -16,6 +17,10 @@ from pyspark.sql import functions as F
 from claimlake.llm.tables import written
 
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+#: Suffixes of two names, such as co.uk: these names under a country's own.
+SHARED_SUFFIX = r"(^|\.)(ac|co|com|edu|go|gob|gouv|gov|mil|ne|net|nom|or|org|sch)\.[a-z]{2}$"
+#: An address in numbers is a domain of its own.
+ADDRESS = r"^([0-9.]+|\[.*\])$"
 
 
 def url_host(url: Column) -> Column:
@@ -43,31 +48,37 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
     return rule, verdict
 
 
+def domain_and_suffix(host: Column) -> dict[str, Column]:
+    """The registered domain of a host and that domain's suffix, without a port."""
+    name = F.regexp_replace(host, ":[0-9]*$", "")
+    shared, address = name.rlike(SHARED_SUFFIX), name.rlike(ADDRESS)
+    last = lambda n: F.substring_index(name, ".", -n)
+    return {"domain": F.when(address, name).when(shared, last(3)).otherwise(last(2)),
+            "suffix": F.when(address, "").when(shared, last(2)).otherwise(last(1))}
+
+
 def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     """The bad share of every host: host, pages, bad_share, bad_at_least.
 
     ``outcomes`` has a row per labelled page: host and bad (boolean; NULL rows
     are left out). ``bad_at_least`` is the lower posterior bound, ``z``
-    standard deviations below the mean. The registered domain is taken to be
-    a host's last two names, the suffix its last.
+    standard deviations below the mean.
     """
     hosts = written(outcomes.where("bad is not null").groupBy("host").agg(
-        F.count("*").cast("double").alias("n"), F.sum(F.col("bad").cast("double")).alias("x")).withColumns({
-            "domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}))
+        F.count("*").cast("double").alias("n"), F.sum(F.col("bad").cast("double")).alias("x")).withColumns(domain_and_suffix(F.col("host"))))
     n, x = hosts.agg(F.sum("n"), F.sum("x")).first()
-    overall = ((x or 0.0) + 0.5) / ((n or 0.0) + 1)
     above = None
     for level, parent in (("suffix", None), ("domain", "suffix"), ("host", "domain")):
         groups = hosts.groupBy(level, *[parent] * bool(parent)).agg(F.sum("n").alias("n"), F.sum("x").alias("x"))
-        groups = groups.join(above, parent) if parent else groups.withColumn("prior", F.lit(overall))
-        groups = written(groups)
+        groups = groups.join(above, parent) if parent else groups.withColumns({"above_x": F.lit((x or 0.0) + 0.5), "above_n": F.lit((n or 0.0) + 1)})
+        # A group's own pages don't speak for it a second time through the level above.
+        groups = written(groups.select(level, "n", "x", ((F.col("above_x") - F.col("x")) / (F.col("above_n") - F.col("n"))).alias("prior")))
         strength = _strength(groups)
-        a = F.col("x") + F.col("prior") * strength
-        mean = a / (F.col("n") + strength)
-        if level == "host":
-            bound = mean - z * F.sqrt(mean * (1 - mean) / (F.col("n") + strength + 1))
-            return groups.select("host", F.col("n").cast("long").alias("pages"), mean.alias("bad_share"), F.greatest(bound, F.lit(0.0)).alias("bad_at_least"))
-        above = groups.select(level, mean.alias("prior"))
+        bad, pages = F.col("x") + F.col("prior") * strength, F.col("n") + strength
+        above = groups.select(level, bad.alias("above_x"), pages.alias("above_n"))
+    mean = bad / pages
+    bound = mean - z * F.sqrt(mean * (1 - mean) / (pages + 1))
+    return groups.select("host", F.col("n").cast("long").alias("pages"), mean.alias("bad_share"), F.greatest(bound, F.lit(0.0)).alias("bad_at_least"))
 
 
 def _strength(groups: DataFrame) -> float:

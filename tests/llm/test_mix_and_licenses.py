@@ -6,6 +6,7 @@ import tracemalloc
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from claimlake.llm.jobs import repeating_weights
@@ -133,3 +134,18 @@ def test_one_of_repeated_rows_stays(spark):
     copies = [(5, sentence(1)), (5, sentence(1)), (7, sentence(1)), (8, sentence(2)), (9, None), (9, None)]
     single = corpus_pipeline.drop_near_duplicates(spark, docs(spark, copies), "")
     assert sorted(r.doc_id for r in single.collect()) == [5, 8, 9, 9]
+
+
+def test_stages_keep_and_drop_rows_without_id(spark):
+    clean = [(None, sentence(i, 120)) for i in range(40)]
+    table = docs(spark, [*clean, clean[0], (None, " ".join(["SHOUT!!"] * 90)), (None, None), (3, "")]).withColumn("copies", F.lit("own"))
+    texts = lambda d: sorted(r.text or "" for r in d.collect())
+    for stage in corpus_pipeline.drop_low_quality, corpus_pipeline.drop_by_rules:
+        kept = stage(spark, table, "")
+        assert kept.columns == table.columns
+        assert texts(kept) == sorted(["", "", clean[0][1], *(t for _, t in clean)])
+    single = corpus_pipeline.drop_near_duplicates(spark, kept, "")
+    assert texts(single) == sorted(["", "", *(t for _, t in clean)])
+    mixed = corpus_pipeline.mix(spark, single, "")
+    assert mixed.columns == table.columns and {r.copies for r in mixed.collect()} == {"own"}
+    assert len(texts(mixed)) > 50 and set(texts(mixed)) >= {t for _, t in clean}

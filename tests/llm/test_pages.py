@@ -7,7 +7,7 @@ import time
 import pytest
 
 from claimlake.llm.html_text import extract_main_text, main_text
-from claimlake.llm.url_reputation import filter_urls, url_host
+from claimlake.llm.url_reputation import domain_and_suffix, filter_urls, host_reputation, url_host
 from claimlake.llm.warc import frames, parse_record, read_archive, read_frame, write_archive
 from pyspark.sql import functions as F
 
@@ -63,6 +63,45 @@ def test_rules_then_reputation(spark):
     assert pages.select(url_host(F.lit("HTTP://ÄB.org:80"))).first()[0] == "Äb.org:80"
 
 
+def test_registered_domains(spark):
+    hosts = {"a.b.co.uk": ("b.co.uk", "co.uk"), "x.uk": ("x.uk", "uk"), "co.uk": ("co.uk", "co.uk"), "www.a.com:80": ("a.com", "com"),
+             "10.0.0.1:8080": ("10.0.0.1", ""), "[::1]:80": ("[::1]", ""), "": ("", ""), "org": ("org", "org")}
+    table = spark.createDataFrame([(h,) for h in hosts], "host string").withColumns(domain_and_suffix(F.col("host")))
+    assert {r.host: (r.domain, r.suffix) for r in table.collect()} == hosts
+
+
+def test_reputation_by_plain_counting(spark):
+    # Made-up labelled pages: one domain is mostly bad, and a new host of it has a single page.
+    pages = {"a.bad.co.uk": (40, 50), "b.bad.co.uk": (18, 20), "new.bad.co.uk": (1, 1), "good.co.uk": (1, 90), "x.good.com": (0, 70), "y.good.com": (2, 40),
+             "mixed.com": (12, 40), "new.com": (1, 1)}
+    outcomes = [(h, i < bad) for h, (bad, n) in pages.items() for i in range(n)]
+
+    def groups(level):
+        out = {}
+        for h, (bad, n) in pages.items():
+            x, m = out.get(level(h), (0, 0))
+            out[level(h)] = x + bad, m + n
+        return out
+
+    suffix = lambda h: "co.uk" if h.endswith("co.uk") else "com"
+    domain = lambda h: ".".join(h.removesuffix("." + suffix(h)).split(".")[-1:] + [suffix(h)])
+    above = {"": (sum(b for b, _ in pages.values()) + 0.5, len(outcomes) + 1)}
+    for level, parent in (suffix, lambda g: ""), (domain, suffix), (lambda h: h, domain):
+        found = {g: (x, n, (above[parent(g)][0] - x) / (above[parent(g)][1] - n)) for g, (x, n) in groups(level).items()}
+        spread = sum((x - n * p) ** 2 - n * p * (1 - p) for x, n, p in found.values()) / sum(n * (n - 1) * p * (1 - p) for x, n, p in found.values())
+        prior_pages = min(max(1 / spread - 1, 1), 1000) if spread > 0 else 1000
+        above = {g: (x + p * prior_pages, n + prior_pages) for g, (x, n, p) in found.items()}
+    share = {h: x / n for h, (x, n) in above.items()}
+    got = {r.host: r for r in host_reputation(spark.createDataFrame(outcomes, "host string, bad boolean")).collect()}
+    assert {h: round(r.bad_share, 9) for h, r in got.items()} == {h: round(p, 9) for h, p in share.items()}
+    for h, r in got.items():
+        assert r.bad_at_least == pytest.approx(max(share[h] - 1.645 * (share[h] * (1 - share[h]) / (above[h][1] + 1)) ** 0.5, 0))
+    urls = spark.createDataFrame([(i, f"http://{h}/", "") for i, h in enumerate(pages)], PAGES)
+    blocked = {r.host for r in filter_urls(urls, spark.createDataFrame(outcomes, "host string, bad boolean"), {}).where("verdict = 'block'").collect()}
+    # The new host is judged by its domain; one bad page elsewhere proves nothing.
+    assert {"a.bad.co.uk", "b.bad.co.uk", "new.bad.co.uk"} <= blocked and not blocked & {"good.co.uk", "x.good.com", "y.good.com", "new.com"}
+
+
 def test_archive_round_trip(spark, tmp_path):
     html = ["<p>é</p>", "", None, "<p>é</p>", "x" * 3_000_000, "<p>é</p>", "last\r\n\r\nWARC/1.1"]
     pages = spark.createDataFrame([(9 - i, "http://a b/", h) for i, h in enumerate(html)], PAGES)
