@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 #: Anchors in a fingerprint. The likeness of two errs by about 0.06.
 ANCHORS = 64
+#: An anchor is one number: the run's hash above, its place below.
+HASH_BITS, PLACE_BITS = 0x7FFFFFFF00000000, 0xFFFFFFFF
 #: Characters that count as words of their own: those of scripts written without
-#: blanks, and those of very long words.
-SINGLE = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
-LONG_WORD = r"[^\x20\x09-\x0D]{41}"
+#: blanks (none comes before U+0E00, which is quicker to see), and those of very long words.
+SINGLE = r"[\u0E00-\x{10FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]"
+LONG_WORD = r"(?:^|[\x20\x09-\x0D])[^\x20\x09-\x0D]{41}"
 #: A character where a long word begins, or right after the one found before.
-IN_LONG_WORD = r"(?:(?=[^\x20\x09-\x0D]{41})|(?!^)\G)[^\x20\x09-\x0D]"
+IN_LONG_WORD = r"(?:(?!^)\G|(?=[^\x20\x09-\x0D]{41}))[^\x20\x09-\x0D]"
 #: Ranges of ids with about equally many rows, the most parts that each is cut
 #: into, and the rows that a part should have.
 RANGES, MOST_PARTS, PART_ROWS = 256, 256, 4096
@@ -42,30 +44,26 @@ def anchors(text: Column) -> Column:
     def choose(h: Column) -> Column:
         def at(i: Column) -> Column:
             a, b, c = F.get(h, i - 1), F.get(h, i), F.get(h, i + 1)
-            return F.when((b >= F.least(a, c)) | (F.size(h) == 3), _packed(F.shiftrightunsigned(F.xxhash64(a, b, c), 33), i))
+            return F.when((b >= F.least(a, c)) | (F.size(h) == 3), F.xxhash64(a, b, c).bitwiseAND(F.lit(HASH_BITS)).bitwiseOR(i.cast("long")))
 
         return F.filter(F.transform(F.sequence(F.lit(1), F.size(h) - 2), at), lambda x: x.isNotNull())
 
     return F.when(F.trim(text) == "", F.array().cast("array<bigint>")).otherwise(_once(F.transform(words, lambda w: F.xxhash64(w)), choose))
 
 
-def _packed(upper: Column, lower: Column) -> Column:
-    return F.shiftleft(upper.cast("long"), 32).bitwiseOR(lower.cast("long"))
-
-
 def hash_of(anchor: Column) -> Column:
     return F.shiftright(anchor, 32)
 
 
 def place_of(anchor: Column) -> Column:
-    return anchor.bitwiseAND(F.lit(0xFFFFFFFF))
+    return anchor.bitwiseAND(F.lit(PLACE_BITS))
 
 
 def fingerprint(text: Column) -> Column:
     """The anchors with the smallest distinct hashes of a text, in order, each at
     its first place; none if the text has no words."""
     return _once(F.sort_array(anchors(text)), lambda s: F.slice(
-        F.filter(s, lambda x, i: (i == 0) | (hash_of(x) != hash_of(F.get(s, i - 1)))), 1, ANCHORS))
+        F.filter(s, lambda x, i: (i == 0) | (x.bitwiseXOR(F.get(s, i - 1)) > PLACE_BITS)), 1, ANCHORS))
 
 
 def likeness(a: Column, b: Column) -> Column:
