@@ -12,6 +12,7 @@ from claimlake.functions.money import ratio_half_up
 from claimlake.functions.text import strip_ws
 from claimlake.operators.defects import inject_quality_defects
 from claimlake.operators.dimensions import PATIENT_COLS, current_version, upsert_current
+from claimlake.operators.key_filter import split_repeated
 from claimlake.operators.quantiles import exact_percentile
 from claimlake.operators.sampling import sample_exact
 from claimlake.plans import history, quality
@@ -167,3 +168,11 @@ def test_exact_duplicate_rows_brute_force(spark):
         mine = [tuple(norm(x) for x in r) for r in rows if r[0] == b]
         expected[b] = (len(mine), len(mine) - len(set(mine)))
     assert got == expected
+
+
+def test_keys_that_come_once_are_told_from_repeated_ones(spark):
+    rows = [("b1", f"C{i}", i) for i in range(2000)] + [("b1", "C7", -1), ("b2", "C7", -2), ("b1", None, -3), ("b1", None, -4)]
+    df = spark.createDataFrame(rows, "batch_id string, claim_id string, n int")
+    once, repeated = (list(map(tuple, part.collect())) for part in split_repeated(df, ["batch_id", "claim_id"]))
+    assert sorted(once + repeated, key=str) == sorted(rows, key=str)
+    assert {7, -1, -3, -4} <= {n for *_, n in repeated} and len(repeated) < 20
