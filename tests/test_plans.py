@@ -43,6 +43,20 @@ def test_claims_are_not_shuffled_by_batch(spark, small_dir):
     assert not re.search(r"hashpartitioning\(batch_id#\d+, \d+\)", text)
 
 
+@pytest.mark.parametrize("name", ["quality_profile", "orphan_claims"])
+def test_checks_do_not_shuffle_whole_claims(spark, small_dir, name):
+    """Joins that are not hinted shuffle both sides, as they do for large tables."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = getattr(runs, name)(spark, small_dir)
+        df.collect()
+        text = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in text
+
+
 def test_kpi_queries_leave_unused_columns_in_the_scan(spark, small_dir):
     """The deduplication shuffles and stores no column that a KPI does not read."""
     stored = runs.Context(spark, small_dir).silver.tagged.columns
