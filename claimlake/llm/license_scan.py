@@ -1,8 +1,8 @@
 """Find licence notices in documents, paragraph by paragraph.
 
 A logistic regression over word pairs and triples names the licence family of
-a paragraph or calls it unknown. The limit for a known one is set on paragraphs
-kept out of the training. The most probable family counts of which the paragraph
+a paragraph or calls it unknown. It learns the unknown class, and the limit for
+a known one, from all paragraphs. The most probable family counts of which the paragraph
 also holds most of a template sentence.
 """
 
@@ -44,7 +44,7 @@ TEMPLATES = {
 for _name, _sentences in TEMPLATES.items():
     _sentences.append(f"SPDX-License-Identifier: {_name}")
 TEMPLATES["All-Rights-Reserved"] = ["All rights reserved"]
-#: Paragraphs of the documents, about, from which the unknown class is learnt.
+#: How much all paragraphs of the documents weigh in training, where a template's copy weighs 1.
 OTHERS = 4000
 #: A paragraph ends at a line without letters or digits, and where a line ends with a sentence.
 PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n|(?<=[.:;!?])[^\S\n]*\n"
@@ -78,36 +78,29 @@ def parts(paragraph: Column) -> Column:
         marked(F.split(paragraph, SENTENCE_END), True), marked(F.split(paragraph, "\n"), False))).otherwise(marked(F.array(paragraph), True))
 
 
-def sample(paragraphs: DataFrame, rows: int) -> DataFrame:
-    """About ``rows`` of the paragraphs, a tenth of them marked ``kept_back``.
-
-    Drawn by their place, not by their words, so that the sample keeps its size
-    and its mix however many paragraphs are alike.
-    """
-    place, parts_of = ("doc_id", "paragraph", "part"), 10**15
-    share = rows / max(paragraphs.count(), 1)
-    return paragraphs.where(F.pmod(F.xxhash64(*place, F.lit(3)), F.lit(parts_of)) < share * parts_of).withColumn(
-        "kept_back", F.pmod(F.xxhash64(*place), F.lit(10)) == 0)
+def weigh(paragraphs: DataFrame, weight: float) -> DataFrame:
+    """Every different set of word runs (``grams``), with the number of paragraphs that
+    hold it as ``n``. All paragraphs together have the given ``weight``, however many they are."""
+    sets = written(paragraphs.groupBy(F.array_sort("grams").alias("grams")).agg(F.count("*").alias("n")))
+    return sets.withColumn("weight", F.col("n") * (weight / (sets.agg(F.sum("n")).first()[0] or 1)))
 
 
 def _train(paragraphs: DataFrame, words: CountVectorizerModel) -> tuple[LogisticRegressionModel, float]:
     """The classifier, and the probability that all known families together must reach.
 
-    Learns from the templates, whole and with words left out, and from a
-    sample of about OTHERS paragraphs without a whole template. A tenth of
-    these is kept back: the limit is what 999 of 1000 of them stay below.
+    Learns from the templates, whole and with words left out, and from all
+    paragraphs without a whole template. The limit is what 999 of 1000 of these
+    stay below, to four places.
     """
     notices = paragraphs.sparkSession.createDataFrame(
         [(float(n), t) for n, f in enumerate(TEMPLATES) for t in TEMPLATES[f]], "label double, notice string")
     worn = F.array_join(F.filter(F.split("notice", " "), lambda w: F.pmod(F.xxhash64(w, "copy"), F.lit(40)) >= F.col("copy")), " ")
-    known = notices.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(19)))).select("label", grams(worn).alias("grams"))
-    others = sample(paragraphs.where("whole"), OTHERS).where(F.array_max(_compared()["likeness"]) < 1).select(
-        F.lit(float(len(TEMPLATES))).alias("label"), "grams", "kept_back")
-    kept_back = F.col("kept_back")
-    examples = words.transform(written(known.unionByName(others.where(~kept_back).drop("kept_back"))).coalesce(4))
-    model = LogisticRegression(featuresCol="counts", maxIter=60, regParam=1e-3, elasticNetParam=0.5).fit(examples)
+    known = notices.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(19)))).select("label", grams(worn).alias("grams"), F.lit(1.0).alias("weight"))
+    others = weigh(paragraphs.where("whole"), OTHERS).where(F.array_max(_compared()["likeness"]) < 1)
+    examples = written(known.unionByName(others.select(F.lit(float(len(TEMPLATES))).alias("label"), "grams", "weight")))
+    model = LogisticRegression(featuresCol="counts", weightCol="weight", maxIter=60, regParam=1e-3, elasticNetParam=0.5).fit(words.transform(examples))
     doubt = 1 - F.get(vector_to_array("probability"), F.lit(len(TEMPLATES)))
-    limit = model.transform(words.transform(others.where(kept_back))).agg(F.percentile(doubt, 0.999)).first()[0]
+    limit = model.transform(words.transform(others)).agg(F.percentile(F.round(doubt, 4), 0.999, F.col("n"))).first()[0]
     return model, max(limit or 0.0, 0.5)
 
 

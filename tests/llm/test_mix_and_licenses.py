@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from claimlake.llm.jobs import repeating_weights
-from claimlake.llm.license_scan import sample, scan_licenses
+from claimlake.llm.license_scan import scan_licenses, weigh
 from claimlake.llm.source_mix import fit_budget, mix_sources
 from tests.llm.texts import ODD, docs, sentence
 
@@ -113,8 +113,8 @@ def test_licences_that_extend_others(spark):
 def test_sample_keeps_its_size_among_like_paragraphs(spark):
     like = spark.range(200_000).selectExpr("id div 10 doc_id", "cast(id % 10 as int) paragraph", "0 part", "array('of the') grams")
     for table in like, like.where("doc_id < 2000"):
-        kept_back = [r.kept_back for r in sample(table, 4000).collect()]
-        assert 3700 < len(kept_back) < 4300 and 300 < sum(kept_back) < 500
+        got = [(r.grams, r.n, r.weight) for r in weigh(table, 4000).collect()]
+        assert got == [(["of the"], table.count(), pytest.approx(4000))]
 
 
 def test_stages_hand_on_documents(spark):
