@@ -184,7 +184,7 @@ def to_bronze(spark: SparkSession, root: str, now: dt.datetime, run_id: str | No
     for t, (df, todo, _) in pending.items():
         if not todo:
             continue
-        lake.write_batches(stamp_lineage(df, now), root, "bronze", t, run_id)
+        lake.write_batches(stamp_lineage(df, now), root, "bronze", t, run_id, by_batch=True)
         r, b = _counts(df, t, "raw_rows"), _counts(_written(spark, root, "bronze", t, run_id), t, "bronze_rows")
         audits.append(r.join(b, ["batch_id", "table_name"], "full_outer"))
     report = reduce(DataFrame.unionByName, audits)
@@ -244,7 +244,7 @@ def to_silver(spark: SparkSession, root: str, now: dt.datetime, run_id: str | No
     res.done, res.failed = sorted(passed), sorted(b for b, ok in status.items() if not ok)
     if passed:
         silver = publish(tagged, checks).drop(*[c for c in ORDER_COLS])
-        lake.write_batches(stamp(silver, "silver_processed_at_utc", now), root, "silver", "claims", run_id)
+        lake.write_batches(stamp(silver, "silver_processed_at_utc", now), root, "silver", "claims", run_id, by_batch=True)
         q = quarantine(tagged, now).where(F.col("batch_id").isin(passed)).drop(*ORDER_COLS)
         lake.write_batches(q, root, "silver", "quarantine_claims", run_id)
     audit = silver_audit(claims, tagged, checks).withColumn("published", F.col("batch_id").isin(passed))

@@ -1,6 +1,7 @@
 """Stage jobs: end-to-end run, reruns, refusal, export round trip, resume."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -158,3 +159,11 @@ def test_landing_again_fails_for_that_batch_only(spark, tmp_path):
     assert {(r.claim_id, r.paid_amount) for r in raw.collect()} == {("C1", 50.0), ("C2", 50.0)}
     stages.profile_raw(spark, root, NOW)
     assert {(r.batch_id, r.quality_gate_passed) for r in lake.read_audit(spark, root, "profile").collect()} == {("20240401_f000", False), ("20240501_f000", False)}
+
+
+def test_rows_that_lie_by_batch_are_not_dealt_anew(spark, tmp_root):
+    df = spark.range(0, 40, 1, 4).selectExpr("id", "cast(id div 10 as string) batch_id").unionByName(spark.range(0, 10, 1, 2).selectExpr("id", "'0' batch_id"))
+    lake.write_batches(df, tmp_root, "bronze", "claims", "r1", by_batch=True)
+    files = lambda b: [f for f in os.listdir(f"{tmp_root}/bronze/claims/batch_id={b}/run=r1") if f.endswith(".parquet")]
+    assert len(files(0)) == 3 and len(files(1)) == 1
+    assert spark.read.parquet(f"{tmp_root}/bronze/claims").count() == 50
