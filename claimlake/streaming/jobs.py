@@ -94,8 +94,8 @@ def apply_batches(spark: SparkSession, root: str, batches: list[str]) -> None:
 def restate_months(spark: SparkSession, root: str) -> None:
     """Bring the monthly totals up to the newest version of the current claims.
 
-    The totals change by what the rewritten buckets of the current claims hold now
-    less what they held before. A late or re-sent claim therefore moves from
+    The totals change by what the buckets written since then hold now less what
+    they held before. A late or re-sent claim therefore moves from
     its old month to its new one, and other claims are not read. A run that
     stopped after its merge catches up here.
     """
