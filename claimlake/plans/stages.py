@@ -117,7 +117,8 @@ def land_raw(spark: SparkSession, delivery: Delivery, root: str, now: dt.datetim
 def _land(spark: SparkSession, root: str, run_id: str, pending: dict[str, tuple], now: dt.datetime) -> DataFrame:
     for t, (df, todo, _) in pending.items():
         if todo:
-            lake.write_batches(df, root, "raw", NAMES.get(t, t), run_id)
+            # Claims, the one large table, are moved only if many batches are mixed in them.
+            lake.write_batches(df, root, "raw", NAMES.get(t, t), run_id, by_batch=t == "claims" and lake.lies_by_batch(df))
     report = reduce(DataFrame.unionByName, (
         _counts(_written(spark, root, "raw", NAMES.get(t, t), run_id), NAMES.get(t, t)) for t, (_, todo, _) in pending.items() if todo))
     report = stamp(report, "raw_landed_at_utc", now).select("batch_id", "table_name", "row_count", "raw_landed_at_utc")

@@ -167,3 +167,17 @@ def test_rows_that_lie_by_batch_are_not_dealt_anew(spark, tmp_root):
     files = lambda b: [f for f in os.listdir(f"{tmp_root}/bronze/claims/batch_id={b}/run=r1") if f.endswith(".parquet")]
     assert len(files(0)) == 3 and len(files(1)) == 1
     assert spark.read.parquet(f"{tmp_root}/bronze/claims").count() == 50
+
+
+def test_landing_moves_claims_only_if_many_batches_are_mixed(spark, tmp_path):
+    def landed(name, batches):
+        d = write_delivery(spark, str(tmp_path / name), [claim(f"C{i}", "PT1", "PR1", "professional", "2024-01-10", batch=f"b{i % batches:02}") for i in range(4 * batches)],
+                           [patient("PT1")], [provider("PR1")])
+        d.claims = d.claims.unionByName(d.claims)
+        stages.land_raw(spark, d, str(tmp_path / name), NOW)
+        raw = stages._raw(spark, str(tmp_path / name), "claims")
+        assert raw.count() == 8 * batches and raw.select("batch_id").distinct().count() == batches
+        return len([f for f in raw.inputFiles() if "/claims/batch_id=b00/" in f])
+
+    assert landed("few", 2) == 2
+    assert landed("mixed", lake.OPEN_BATCHES + 1) == 1
