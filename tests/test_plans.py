@@ -5,6 +5,7 @@ import re
 import pytest
 
 from claimlake import runs
+from claimlake.plans import quality
 
 QUERIES = ["bronze_to_silver", "monthly_cost_utilization", "provider_performance", "patient_utilization",
            "high_cost_threshold", "high_cost_study", "quality_profile", "sample_claims_exact",
@@ -72,3 +73,13 @@ def test_dedup_limits_each_key_before_the_shuffle(spark, small_dir):
     assert "Partial" in text and partial >= 0
     # In the plan text the map-side (Partial) limit sits below the exchange.
     assert text.rfind("Exchange") < text.rfind("Partial")
+
+
+def test_comparing_versions_joins_only_differing_claims(spark):
+    fields = "batch_id string, claim_id string, diagnosis_code string, payer string, paid_amount double"
+    equal = [("b", f"C{i}", None, "p", float("nan")) for i in range(50)]
+    first = spark.createDataFrame([*equal, ("b", "D1", "x", None, 1.0), ("b", "D2", "x", "p", 1.0)], fields)
+    second = spark.createDataFrame([*equal, ("b", "D1", None, "x", 1.0)], fields)
+    assert [df.count() for df in quality._without_equal_rows(first, second)] == [2, 1]
+    rows = {r.claim_id: (r.found_in, r.changed_columns) for r in quality.compare_versions(first, second).collect()}
+    assert rows == {"D1": ("both", "diagnosis_code;payer"), "D2": ("first", None)}
