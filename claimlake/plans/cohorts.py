@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.money import ratio_half_up, sum_money
 from claimlake.operators.cleanse import stamp
+from claimlake.operators.key_filter import mark_possible
+from claimlake.session import materialize
 
 NOW = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 HIGH_COST_DEFINITION = "P90 — top 10% by total paid amount"
@@ -39,9 +41,15 @@ def high_cost_study(patient_kpis: DataFrame, now: dt.datetime = NOW) -> DataFram
 
 
 def cohort_claims(silver: DataFrame, patient_kpis: DataFrame) -> DataFrame:
-    """Silver claims of patients flagged high-cost in the same batch (semi join)."""
-    flagged = patient_kpis.where("high_cost_flag").select("batch_id", "patient_id")
-    return silver.join(flagged, ["batch_id", "patient_id"], "left_semi")
+    """Silver claims of patients flagged high-cost in the same batch (semi join).
+
+    Claims that surely belong to other patients are left out where they are read,
+    so that only the cohort's own claims and a few others are shuffled.
+    """
+    keys = ["batch_id", "patient_id"]
+    flagged = materialize(patient_kpis.where("high_cost_flag").select(*keys), "high-cost-patients")
+    rows = mark_possible(silver, F.xxhash64(*keys), flagged.select(F.xxhash64(*keys)), "_flagged").where("_flagged").drop("_flagged")
+    return rows.join(flagged, keys, "left_semi")
 
 
 def high_cost_diagnosis_drivers(cohort: DataFrame, now: dt.datetime = NOW) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from claimlake import runs
-from claimlake.plans import quality
+from claimlake.plans import cohorts, quality
 
 QUERIES = ["bronze_to_silver", "monthly_cost_utilization", "provider_performance", "patient_utilization",
            "high_cost_threshold", "high_cost_study", "quality_profile", "sample_claims_exact",
@@ -83,3 +83,17 @@ def test_comparing_versions_joins_only_differing_claims(spark):
     assert [df.count() for df in quality._without_equal_rows(first, second)] == [2, 1]
     rows = {r.claim_id: (r.found_in, r.changed_columns) for r in quality.compare_versions(first, second).collect()}
     assert rows == {"D1": ("both", "diagnosis_code;payer"), "D2": ("first", None)}
+
+
+def test_cohort_join_leaves_out_other_claims_first(spark):
+    """Joins that are not hinted shuffle both sides, as they do for large tables."""
+    silver = spark.createDataFrame([("a", "P1", "C1"), ("a", "P1", "C2"), ("b", "P1", "C3"), ("a", "P2", "C4"), ("a", None, "C5")], "batch_id string, patient_id string, claim_id string")
+    kpis = spark.createDataFrame([("a", "P1", True), ("b", "P1", False), ("a", "P2", False)], "batch_id string, patient_id string, high_cost_flag boolean")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cohort = cohorts.cohort_claims(silver, kpis)
+        assert sorted(r.claim_id for r in cohort.collect()) == ["C1", "C2"]
+        assert "BroadcastHashJoin" in plan_text(cohort)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
